@@ -1,9 +1,8 @@
 """Game datamart metrics: purchases, sessions, event periods and character seasons.
 
 Redelivered purchases and repeated session rows are collapsed by their ids before
-counting.  The collapse is expressed as a grouping on the id together with the
-report keys it determines, so the map-side partial aggregate removes copies before
-the shuffle and the second aggregate combines partial sums per report key.
+counting: one aggregate on the id (whose map-side step already drops copies), then
+the report aggregate, whose map-side step combines partial sums per report key.
 """
 
 from __future__ import annotations
@@ -23,24 +22,27 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
+PURCHASE_COLUMNS = ["purchase_id", "purchase_ts", "received_ts", "player_id", "purchase_type", "amount"]
+
+
 def unique_purchases(game_purchases: DataFrame) -> DataFrame:
-    """One row per purchase_id with purchase_date; copies agree apart from received_ts."""
-    return (game_purchases
-            .groupBy("purchase_id")
-            .agg(F.min("received_ts").alias("received_ts"),
-                 F.first("purchase_ts").alias("purchase_ts"),
-                 F.first("player_id").alias("player_id"),
-                 F.first("purchase_type").alias("purchase_type"),
-                 F.first("amount").alias("amount")))
+    """One row per purchase_id: its earliest-received copy.
+
+    Redelivered copies normally agree apart from ``received_ts``; when they do not,
+    the first delivery is the purchase (ties broken by the remaining columns), the
+    same copy a stream consumer keeps.  ``max_by``/``min_by`` are partial aggregates,
+    so copies collapse map-side before the shuffle on purchase_id.
+    """
+    order = F.struct("received_ts", "purchase_ts", "player_id", "purchase_type", "amount")
+    first = F.min_by(F.struct(*PURCHASE_COLUMNS[1:]), order).alias("_p")
+    return (game_purchases.groupBy("purchase_id").agg(first)
+            .select("purchase_id", *[F.col(f"_p.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]]))
 
 
 def purchases_by_day_player_type(game_purchases: DataFrame) -> DataFrame:
     """Distinct purchases and exact amount per (UTC purchase date, player, purchase type)."""
-    keyed = game_purchases.select(utc_date("purchase_ts").alias("purchase_date"), "player_id",
-                                  "purchase_type", "purchase_id", "amount")
-    once = (keyed.groupBy("purchase_date", "player_id", "purchase_type", "purchase_id")
-            .agg(F.first("amount", ignorenulls=True).alias("amount")))
-    return (once.groupBy("purchase_date", "player_id", "purchase_type")
+    return (unique_purchases(game_purchases)
+            .groupBy(utc_date("purchase_ts").alias("purchase_date"), "player_id", "purchase_type")
             .agg(F.count(F.lit(1)).alias("n_purchases"),
                  F.sum("amount").cast("decimal(38,4)").alias("total_amount")))
 
@@ -99,9 +101,7 @@ def character_season_summary(character_sessions: DataFrame) -> DataFrame:
 
 def player_purchase_summary(game_purchases: DataFrame, player_sessions: DataFrame) -> DataFrame:
     """Per player in either table: purchases and spend beside session count and mean minutes."""
-    purchases = (game_purchases
-                 .groupBy("player_id", "purchase_id")
-                 .agg(F.first("amount", ignorenulls=True).alias("amount"))
+    purchases = (unique_purchases(game_purchases)
                  .groupBy("player_id")
                  .agg(F.count(F.lit(1)).alias("n_purchases"),
                       F.sum("amount").cast("decimal(38,4)").alias("total_amount")))
