@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import approx, feed, games, joins, quality, ranking, retail, words
-from martflow.plans import reports
+from martflow.plans import feed_load, reports
 from martflow.session import fresh_dir
 from martflow.functions.layouts import decimal_text
 from martflow.sources.keyvalue import read_lines, write_key_value
-from martflow.sources.tables import read_table
+from martflow.sources.tables import read_table, stream_table
+from martflow.streaming import jobs as sjobs
+from martflow.streaming import tables as stables
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -299,3 +301,60 @@ def sink_key_value(spark: SparkSession, base: str) -> DataFrame:
     totals = retail.profit_totals(_t(spark, base, "order_lines"))
     folder = write_key_value(totals, "customer_id", decimal_text("total_profit"), _prefix(spark, "profit"))
     return read_lines(spark, folder)
+
+
+# Streaming and restartable loads ------------------------------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def order_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the feed restartably and return the typed accepted lines."""
+    root = fresh_dir(spark, "order_feed_load")
+    _run(feed_load.run_feed_load(stream_table(spark, base, "order_feed"), root))
+    return feed_load.read_loaded(spark, root, feed_load.ACCEPTED)
+
+
+def order_lines_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the feed's accepted lines into a new version of the order line table."""
+    accepted = feed.accepted_texts(feed.checked_lines(_t(spark, base, "order_feed")))
+    root = fresh_dir(spark, "order_lines_table")
+    return feed_load.upsert_order_lines(spark, root, accepted, initial=_t(spark, base, "order_lines"))
+
+
+def purchase_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_dir(spark, "purchase_ingest")
+    _run(sjobs.run_purchase_ingest(spark, stream_table(spark, base, "game_purchases"),
+                                   f"{root}/table", f"{root}/_checkpoint"))
+    return sjobs.read_ingested_purchases(spark, f"{root}/table")
+
+
+def _stream_aggregate(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    root = fresh_dir(spark, name)
+    _run(stables.run_update_aggregate(aggregate, f"{root}/changes", f"{root}/_checkpoint"))
+    return stables.latest_values(spark, f"{root}/changes", keys, aggregate.schema)
+
+
+def streaming_purchases_by_day(spark: SparkSession, base: str) -> DataFrame:
+    root = fresh_dir(spark, "stream_purchases_by_day")
+    _run(sjobs.run_purchase_ingest(spark, stream_table(spark, base, "game_purchases"), f"{root}/purchases",
+                                   f"{root}/_checkpoint", daily_changes=f"{root}/daily_changes"))
+    return sjobs.read_daily_totals(spark, f"{root}/daily_changes")
+
+
+def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
+    agg = sjobs.word_counts(stream_table(spark, base, "text_lines"))
+    return _stream_aggregate(spark, "stream_word_count", agg, ["word"])
+
+
+def streaming_event_period_counts(spark: SparkSession, base: str) -> DataFrame:
+    agg = sjobs.event_period_counts(stream_table(spark, base, "event_purchases"))
+    return _stream_aggregate(spark, "stream_event_periods", agg, ["event_id"])
+
+
+def streaming_player_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    agg = sjobs.player_session_stats(stream_table(spark, base, "player_sessions"))
+    return _stream_aggregate(spark, "stream_player_sessions", agg, ["player_id"])
