@@ -32,6 +32,11 @@ CHARACTER_SESSION_SCHEMA = T.StructType([
 ])
 
 
+# Null marker for comma readers: an unquoted empty field reads as null, a quoted
+# empty field ("") as the empty string.
+NO_NULL_MARKER = "\u0000"
+
+
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder``, whatever the file names: column ``line``."""
     return (spark.read.option("recursiveFileLookup", "true").text(folder)
@@ -41,13 +46,14 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: str = '"') -> DataFrame:
     """Order line CSV files, each starting with a header, read with the fixed 21-field schema.
 
-    An unquoted empty field is null; a quoted empty field is the empty string.
+    An unquoted empty field is null; a quoted empty field is the empty string (the
+    null marker is set to a character that never occurs, so ``""`` stays text).
     ``quote=""`` turns quoting off and splits on every comma.
     """
     return (spark.read
             .option("recursiveFileLookup", "true")
             .csv(folder, schema=ORDER_LINE_SCHEMA, header=True, sep=",", quote=quote or "\u0000",
-                 escape=quote or "\\", encoding=encoding, multiLine=False,
+                 escape=quote or "\\", encoding=encoding, multiLine=False, nullValue=NO_NULL_MARKER,
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE"))
 
 
@@ -90,4 +96,4 @@ def scan_datamart_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Headerless character session CSV read by position; a malformed line fails the read."""
     return (spark.read.option("recursiveFileLookup", "true")
             .csv(folder, schema=CHARACTER_SESSION_SCHEMA, header=False, sep=",", quote='"', escape='"',
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST"))
+                 nullValue=NO_NULL_MARKER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST"))
