@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.models import loss_lines, players, win_rates
 from martflow.operators import approx, feed, games, joins, quality, ranking, retail, words
 from martflow.plans import feed_load, reports
 from martflow.session import fresh_dir
@@ -358,3 +359,21 @@ def streaming_event_period_counts(spark: SparkSession, base: str) -> DataFrame:
 def streaming_player_session_stats(spark: SparkSession, base: str) -> DataFrame:
     agg = sjobs.player_session_stats(stream_table(spark, base, "player_sessions"))
     return _stream_aggregate(spark, "stream_player_sessions", agg, ["player_id"])
+
+
+# Models -------------------------------------------------------------------------------
+
+def loss_line_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return loss_lines.loss_line_classifier(_t(spark, base, "order_lines"))
+
+
+def player_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    return players.player_segments_kmeans(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
+
+
+def player_spend_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return players.player_spend_forecast(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
+
+
+def character_win_rate_model(spark: SparkSession, base: str) -> DataFrame:
+    return win_rates.character_win_rate_model(_t(spark, base, "character_sessions"))
