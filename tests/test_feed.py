@@ -37,6 +37,10 @@ def _int(s):
     return int(t) if INTEGER.fullmatch(t) else None
 
 
+def feed_unquote(x: str) -> str:
+    return x[1:-1].replace('""', '"') if len(x) >= 2 and x[0] == x[-1] == '"' else x
+
+
 def brute_force(line: str):
     """(n_fields, unquoted fields, reason) of one raw line."""
     raw = line.split(",")  # field count is over raw pieces re-joined inside quotes below
@@ -79,7 +83,7 @@ def test_reasons_and_fields_match_brute_force(spark, request, folder):
         if r.line_no != 0:
             assert r.reason == reason, (key, r.line)
         if reason is None:
-            assert list(r.fields[:21]) == fields[:21], (key, r.line)
+            assert [x or "" for x in list(r.f)] == fields[:21], (key, r.line)
 
 
 def test_accepted_rejected_and_headers_cover_every_line(spark, small_dir):
