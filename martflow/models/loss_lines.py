@@ -50,16 +50,21 @@ def _pipeline(max_iter: int, max_depth: int, seed: int) -> Pipeline:
     return Pipeline(stages=[*idx, enc, vec, gbt])
 
 
-def train(lines: DataFrame, max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+def _labelled(lines: DataFrame) -> DataFrame:
+    # Category values become one-hot attribute names, which may not be empty.
     for c in CATEGORICAL:
-        lines = lines.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return _pipeline(max_iter, max_depth, seed).fit(lines)
+        v = F.col(c)
+        lines = lines.withColumn(c, F.when(v.isNull(), "(missing)").when(v == "", "(empty)").otherwise(v))
+    return lines
+
+
+def train(lines: DataFrame, max_iter: int = 10, max_depth: int = 4, seed: int = 7) -> PipelineModel:
+    return _pipeline(max_iter, max_depth, seed).fit(_labelled(lines))
 
 
 def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """(row_id, p_loss, is_loss) for ``lines``."""
-    for c in CATEGORICAL:
-        lines = lines.withColumn(c, F.coalesce(F.col(c), F.lit("")))
+    lines = _labelled(lines)
     p = vector_to_array(F.col("probability"))[1]
     return (model.transform(lines)
             .select("row_id", p.alias("p_loss"))

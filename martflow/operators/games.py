@@ -96,7 +96,7 @@ def character_season_summary(character_sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_sessions"),
                  F.count("win_rate").alias("n_rated"),
                  F.avg("win_rate").alias("avg_win_rate"),
-                 F.coalesce(F.sum("n_matches"), F.lit(0)).cast("bigint").alias("total_matches")))
+                 F.sum("n_matches").cast("bigint").alias("total_matches")))
 
 
 def player_purchase_summary(game_purchases: DataFrame, player_sessions: DataFrame) -> DataFrame:
