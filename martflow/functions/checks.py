@@ -47,9 +47,12 @@ def row_id_value(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
-def mdy_date(c: Column | str) -> Column:
-    """``M/d/yy`` text as a DATE in 2000-2099, or null for impossible or other layouts."""
-    return F.try_to_date(_col(c), DATE_LAYOUT)
+def mdy_date(c: Column | str, layout: str = DATE_LAYOUT) -> Column:
+    """Date text in ``layout`` (default ``M/d/yy``, years 2000-2099) as a DATE, or null.
+
+    Impossible days (``2/30/22``) and text in another layout (``1/7/2022``) give null.
+    """
+    return F.try_to_date(_col(c), layout)
 
 
 def is_invalid(text: Column | str, value: Column) -> Column:

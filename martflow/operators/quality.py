@@ -38,11 +38,11 @@ def rejected_rows(order_lines: DataFrame) -> DataFrame:
             .select("row_id", "column_name", "value"))
 
 
-def normalize_dates(order_lines: DataFrame, column: str = "ship_date") -> DataFrame:
-    """Lines whose ``column`` is a real M/d/yy date: (row_id, the_date, iso_text 'yyyy-MM-dd')."""
+def normalize_dates(order_lines: DataFrame, column: str = "ship_date", layout: str = "M/d/yy") -> DataFrame:
+    """Lines whose ``column`` is a real date in ``layout``: (row_id, the_date, iso_text 'yyyy-MM-dd')."""
     if column not in ("ship_date", "order_date"):
         raise ValueError(f"column must be 'ship_date' or 'order_date', got {column!r}")
-    return (order_lines.select("row_id", mdy_date(column).alias("the_date"))
+    return (order_lines.select("row_id", mdy_date(column, layout).alias("the_date"))
             .where(F.col("the_date").isNotNull())
             .select("row_id", "the_date", F.date_format("the_date", "yyyy-MM-dd").alias("iso_text")))
 

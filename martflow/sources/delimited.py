@@ -63,15 +63,32 @@ def _pipe_fields(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.col("value").alias("line"), F.split(F.col("value"), "\\|", -1).alias("f"))
 
 
-def scan_tbl(spark: SparkSession, folder: str) -> DataFrame:
+def _on_error(on_error: str) -> str:
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"on_error must be 'fail' or 'drop', got {on_error!r}")
+    return on_error
+
+
+def scan_tbl(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
     """Pipe-separated customer master files: no header, trailing pipe, spaces kept, typed strictly.
 
-    A field that does not fit its type fails the read rather than turning null.
+    With ``on_error='fail'`` a line with the wrong number of fields or a field that
+    does not fit its type fails the read; with ``'drop'`` such lines are left out.
     """
     f = _pipe_fields(spark, folder)
+    n = len(TBL_CUSTOMER_FIELDS)
+    if _on_error(on_error) == "drop":
+        typed = [F.col("f")[i].try_cast(t) if t != "string" else F.col("f")[i]
+                 for i, (_, t) in enumerate(TBL_CUSTOMER_FIELDS)]
+        ok = F.size("f") == n + 1
+        for (name, t), v in zip(TBL_CUSTOMER_FIELDS, typed):
+            if t != "string":
+                ok = ok & v.isNotNull()
+        return (f.where(F.size("f") == n + 1)
+                .select(*[v.alias(name) for (name, _), v in zip(TBL_CUSTOMER_FIELDS, typed)], ok.alias("_ok"))
+                .where("_ok").drop("_ok"))
     cols = [F.col("f")[i].cast(t).alias(name) if t != "string" else F.col("f")[i].alias(name)
             for i, (name, t) in enumerate(TBL_CUSTOMER_FIELDS)]
-    n = len(TBL_CUSTOMER_FIELDS)
     checked = f.withColumn(
         "f", F.when(F.size("f") == n + 1, F.col("f"))
         .otherwise(F.raise_error(F.concat(F.lit("malformed pipe line: "), F.col("line")))))
@@ -92,8 +109,14 @@ def scan_mixed_records(spark: SparkSession, folder: str, marker: str = "Customer
         F.when(is_customer, F.get(F.col("f"), 1)).otherwise(F.get(F.col("f"), 8)).alias("label"))
 
 
-def scan_datamart_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Headerless character session CSV read by position; a malformed line fails the read."""
+def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
+    """Headerless character session CSV read by position.
+
+    With ``on_error='fail'`` a line with too few fields or a non-numeric value fails
+    the read, so nothing is dropped silently; ``'drop'`` leaves such lines out.
+    """
+    mode = "FAILFAST" if _on_error(on_error) == "fail" else "DROPMALFORMED"
     return (spark.read.option("recursiveFileLookup", "true")
             .csv(folder, schema=CHARACTER_SESSION_SCHEMA, header=False, sep=",", quote='"', escape='"',
-                 nullValue=NO_NULL_MARKER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST"))
+                 nullValue=NO_NULL_MARKER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                 mode=mode))

@@ -197,3 +197,25 @@ def test_datamart_reader_fails_on_malformed_line(spark, scratch_dir):
         f.write('1,"Korvo, the ",S1,0.5\n2,korvo,S1,\n3,short,S2\n')
     with pytest.raises(Exception):
         delimited.scan_datamart_csv(spark, os.path.join(scratch_dir, "dm")).collect()
+
+
+def test_strict_readers_can_drop_instead_of_failing(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "dm"))
+    with open(os.path.join(scratch_dir, "dm", "x.csv"), "w") as f:
+        f.write('1,"Korvo, the ",S1,0.5\n2,korvo,S1,\n3,short,S2\n4,x,S3,high\n')
+    got = sorted(tuple(r) for r in delimited.scan_datamart_csv(spark, os.path.join(scratch_dir, "dm"), "drop").collect())
+    assert got == [(1, "Korvo, the ", "S1", 0.5), (2, "korvo", "S1", None)]
+    os.makedirs(os.path.join(scratch_dir, "tbl"))
+    with open(os.path.join(scratch_dir, "tbl", "c.tbl"), "w") as f:
+        f.write("7|Customer#7|a|3|p|-1.50|RETAIL|c|\n8|Customer#8|a|x|p|2.00|RETAIL|c|\n9|Customer#9|a|3|\n")
+    with pytest.raises(Exception):
+        delimited.scan_tbl(spark, os.path.join(scratch_dir, "tbl")).collect()
+    kept = delimited.scan_tbl(spark, os.path.join(scratch_dir, "tbl"), on_error="drop").collect()
+    assert [r.customer_key for r in kept] == [7]
+
+
+def test_date_layout_parameter(spark):
+    rows = [(1, "o1", "2021-10-01", "2021-10-01", "a", "A", "S", "p", "C", "1", "1", "1"),
+            (2, "o2", "10/1/21", "10/1/21", "a", "A", "S", "p", "C", "1", "1", "1")]
+    got = quality.normalize_dates(orders_df(spark, rows), "order_date", layout="yyyy-MM-dd").collect()
+    assert [(r.row_id, r.iso_text) for r in got] == [(1, "2021-10-01")]
