@@ -117,6 +117,10 @@ def topk_lines_by_profit(spark: SparkSession, base: str) -> DataFrame:
     return ranking.topk_lines_by_profit(_t(spark, base, "order_lines"))
 
 
+def top_customers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return ranking.topk_customers_by_state(_t(spark, base, "order_lines"))
+
+
 # Text lines -----------------------------------------------------------------------
 
 def word_count_raw(spark: SparkSession, base: str) -> DataFrame:
@@ -239,6 +243,10 @@ def order_feed_load_audit(spark: SparkSession, base: str) -> DataFrame:
     return feed.load_audit(_t(spark, base, "order_feed"))
 
 
+def order_feed_corrections(spark: SparkSession, base: str) -> DataFrame:
+    return feed.feed_corrections(_t(spark, base, "order_lines"), _t(spark, base, "order_feed"))
+
+
 def order_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine table of rejected feed lines, written below the shared folder."""
     return reports.materialize(spark, feed.order_feed_rejects(_t(spark, base, "order_feed")), "order_feed_rejects")

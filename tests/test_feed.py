@@ -118,3 +118,23 @@ def test_typed_fields(spark):
     assert rej == {3: "too_few_fields", 4: "too_few_fields", 5: "blank", 6: "bad_row_id"}
     counts = {r.line_no: r.n_fields for r in feed.filter_min_fields(df, 1).collect()}
     assert counts[4] == 20 and counts[2] == 21 and counts[3] == 3 and 5 in counts
+
+
+def test_corrections_compare_latest_feed_line_with_table(spark):
+    # Made-up rows for the test: row 1 corrected twice (the later file wins), row 2 unchanged,
+    # row 3 only in the feed, row 4 only in the table.
+    header = ",".join(feed.ORDER_LINE_FIELDS)
+
+    def line(row_id, sales, qty, profit):
+        return f"{row_id},A-1,1/2/24,1/5/24,Std,C-1,Ann,Cons,X,Y,S,1,East,P-1,Tech,Phones,Phone,{sales},{qty},0,{profit}"
+
+    feed_rows = [("a.csv", 0, header), ("a.csv", 1, line(1, "5", "1", "1.5")), ("a.csv", 2, line(2, "7", "2", "3")),
+                 ("b.csv", 0, header), ("b.csv", 1, line(1, "6", "1", "-0.5")), ("b.csv", 2, line(3, "1", "1", "1"))]
+    fd = spark.createDataFrame(feed_rows, "file_name string, line_no int, line string")
+    ol = spark.createDataFrame([(1, "5", "1", "1.5"), (1, "5", "1", "1.5"), (2, "7", "2", "3"), (4, "1", "1", "1")],
+                               "row_id bigint, sales string, quantity string, profit string")
+    got = {r.row_id: r for r in feed.feed_corrections(ol, fd).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].file_name == "b.csv" and got[1].new_profit == "-0.5" and got[1].changed
+    assert got[1].profit_delta == Decimal("-2.0000")
+    assert not got[2].changed and got[2].profit_delta == Decimal("0")
