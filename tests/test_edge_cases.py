@@ -106,7 +106,10 @@ def test_topk_ties_and_k_rules(spark):
     rows = [(i, "o", "1/1/21", "1/1/21", c, "N", "S", "p", "C", "1", "1", p)
             for i, (c, p) in enumerate([("a", "5"), ("b", "7"), ("c", "5")])]
     df = orders_df(spark, rows)
-    ids = lambda k: [r.customer_id for r in ranking.topk_customers_by_profit(df, k).collect()]
+
+    def ids(k):
+        return [r.customer_id for r in ranking.topk_customers_by_profit(df, k).collect()]
+
     assert ids(2) == ["b", "a"]
     assert ids(0) == ["b"]
     assert ids(9) == ["b", "a", "c"]
