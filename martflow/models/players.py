@@ -72,18 +72,23 @@ def weekly_sessions(player_sessions: DataFrame) -> DataFrame:
 
 
 def player_spend_forecast(game_purchases: DataFrame, player_sessions: DataFrame, horizon_weeks: int = 4,
-                          history_weeks: int = 8, smoothing: float = 0.5) -> DataFrame:
+                          history_weeks: int = 12, smoothing: float = 0.3, trend_weight: float = 0.0,
+                          until=None) -> DataFrame:
     """Spend forecast per player for each of the next ``horizon_weeks`` weeks.
 
-    Over the last ``history_weeks`` complete weeks (zero-filled), the forecast
+    ``until`` (a week start) ignores later weeks, for backtests.  Over the last
+    ``history_weeks`` weeks up to the latest active one (zero-filled), the forecast
     blends an exponentially weighted mean of weekly spend with the player's spend
-    per session times the weighted mean of weekly sessions, then adds a damped
-    least-squares trend of weekly spend.  Everything is built-in aggregates over a
+    per session times the weighted mean of weekly sessions, and can add a damped
+    least-squares trend of weekly spend (``trend_weight``; off by default, as it
+    raised the backtest error).  Everything is built-in aggregates over a
     per-player week grid, so the work is distributed by player.
     """
     spend = weekly_spend(game_purchases)
     sessions = weekly_sessions(player_sessions)
     activity = spend.join(sessions, ["player_id", "week_start"], "full_outer")
+    if until is not None:
+        activity = activity.where(F.col("week_start") <= F.lit(until))
     # The latest week with any activity; a single scalar from one global aggregate.
     last = activity.agg(F.max("week_start")).first()[0]
     if last is None:
@@ -111,5 +116,33 @@ def player_spend_forecast(game_purchases: DataFrame, player_sessions: DataFrame,
             .select("player_id",
                     F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_start"),
                     "weeks_ahead",
-                    F.greatest(F.lit(0.0), F.col("base") + 0.5 * F.col("trend") * F.col("weeks_ahead"))
+                    F.greatest(F.lit(0.0), F.col("base") + trend_weight * F.col("trend") * F.col("weeks_ahead"))
                     .alias("forecast_spend")))
+
+
+def backtest_spend_forecast(game_purchases: DataFrame, player_sessions: DataFrame, horizon_weeks: int = 4,
+                            **params) -> DataFrame:
+    """Mean absolute error of the forecast over the last ``horizon_weeks`` weeks, hidden from it.
+
+    Beside it stands the error of repeating each player's last visible week, the
+    baseline the forecast has to beat.  One row: (n_players, model_mae, repeat_last_week_mae).
+    """
+    spend = weekly_spend(game_purchases)
+    last = spend.agg(F.max("week_start")).first()[0]
+    if last is None:
+        raise ValueError("no purchases to backtest on")
+    import datetime as dt
+
+    cutoff = last - dt.timedelta(days=7 * horizon_weeks)
+    forecast = player_spend_forecast(game_purchases, player_sessions, horizon_weeks=horizon_weeks,
+                                     until=cutoff, **params)
+    actual = spend.where(F.col("week_start") > F.lit(cutoff))
+    last_seen = (spend.where(F.col("week_start") == F.lit(cutoff))
+                 .select("player_id", F.col("spend").alias("repeat")))
+    scored = (forecast.join(actual, ["player_id", "week_start"], "left")
+              .join(last_seen, "player_id", "left")
+              .select("player_id", F.coalesce("spend", F.lit(0.0)).alias("actual"), "forecast_spend",
+                      F.coalesce("repeat", F.lit(0.0)).alias("repeat")))
+    return scored.agg(F.countDistinct("player_id").alias("n_players"),
+                      F.avg(F.abs(F.col("forecast_spend") - F.col("actual"))).alias("model_mae"),
+                      F.avg(F.abs(F.col("repeat") - F.col("actual"))).alias("repeat_last_week_mae"))

@@ -57,3 +57,39 @@ def test_shrinkage_between_observed_and_prior(spark, small_dir):
     assert abs((raw.win_rate * raw.n_matches).sum() / raw.n_matches.sum() - m) < 1e-9
     assert len(out) == cs.select("character_name", "season").distinct().count()
     assert isinstance(out, pd.DataFrame)
+
+
+def test_forecast_beats_repeating_last_week(spark, small_dir):
+    gp = read_table(spark, small_dir, "game_purchases")
+    ps = read_table(spark, small_dir, "player_sessions")
+    r = players.backtest_spend_forecast(gp, ps).first()
+    assert r.n_players > 0
+    assert r.model_mae < r.repeat_last_week_mae
+
+
+def test_shrunken_rates_predict_held_out_sessions_better(spark, small_dir):
+    cs = read_table(spark, small_dir, "character_sessions")
+    fit = win_rates.character_win_rate_model(cs.where(F.col("session_id") % 2 == 0))
+    held = (win_rates.group_outcomes(cs.where(F.col("session_id") % 2 == 1))
+            .where(F.col("matches") > 0)
+            .select("character_name", "season", F.col("matches").alias("held_matches"),
+                    (F.col("wins") / F.col("matches")).alias("actual")))
+    j = fit.where(F.col("matches") > 0).join(held, ["character_name", "season"])
+    err = j.agg(
+        (F.sum(F.col("held_matches") * (F.col("expected_win_rate") - F.col("actual")) ** 2)).alias("shrunk"),
+        (F.sum(F.col("held_matches") * (F.col("observed_win_rate") - F.col("actual")) ** 2)).alias("raw")).first()
+    assert err.shrunk <= err.raw
+
+
+def test_segments_separate_players(spark, small_dir):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    gp = read_table(spark, small_dir, "game_purchases")
+    ps = read_table(spark, small_dir, "player_sessions")
+    seg = players.player_segments_kmeans(gp, ps)
+    vec = VectorAssembler(inputCols=players.SEGMENT_FEATURES, outputCol="raw").transform(seg)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    silhouette = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(
+        scaled.withColumn("segment", F.col("segment").cast("double")))
+    assert silhouette > 0.2
