@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on.  AQE re-plans joins and coalesces shuffle
+# Settings the jobs are written for.  AQE re-plans joins and coalesces shuffle
 # partitions from runtime sizes, and splits skewed join partitions; UTC keeps
-# calendar dates of timestamps independent of the machine running the job.
+# calendar dates of timestamps independent of the machine running the job.  The
+# jobs never change settings of a session they are given.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (seen purchase ids, running groups) lives in RocksDB on local
+    # disk with changelog checkpoints, not in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
