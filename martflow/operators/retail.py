@@ -73,41 +73,45 @@ GRAIN_ORDER = "Order"
 def sales_grouping_sets(order_lines: DataFrame, with_decimal_total: bool = False) -> DataFrame:
     """Sales per (date, state), per (date, category) and basket stats per order, in one pass.
 
-    One scan feeds an ``Expand`` over three grouping sets.  A line with invalid sales
-    is used nowhere; date grains skip lines without a valid order date and the order
-    grain skips lines without a valid quantity, so each grain equals its standalone
-    summary.  ``grain`` tags the rows; columns outside a row's grain are null.
+    One scan feeds a generator that gives every valid line one row per grain it
+    belongs to: date grains need a valid order date, the order grain a valid
+    quantity, and a line with invalid sales is used nowhere, so each grain equals its
+    standalone summary.  The product key is set for the order grain only, so the
+    first step of the distinct count collapses date-grain rows to their group
+    instead of carrying one row per product through the shuffle.  ``grain`` tags the
+    rows; columns outside a row's grain are null.
     """
     base = (order_lines
             .select(mdy_date("order_date").alias("order_date"), "state", "category", "order_id",
                     "product_id", decimal_value("sales").alias("sales"),
                     integer_value("quantity").alias("quantity"))
             .where(F.col("sales").isNotNull()))
-    grouped = base.groupingSets(
-        [["order_date", "state"], ["order_date", "category"], ["order_id"]],
-        "order_date", "state", "category", "order_id",
-    ).agg(
-        F.grouping("state").alias("_g_state"),
-        F.grouping("category").alias("_g_category"),
+    no_text, no_date = F.lit(None).cast("string"), F.lit(None).cast("date")
+
+    def grain(tag, date, state, category, order_id, product, use):
+        return F.struct(F.lit(tag).alias("grain"), date.alias("order_date"), state.alias("state"),
+                        category.alias("category"), order_id.alias("order_id"), product.alias("product"),
+                        use.alias("use"))
+
+    dated = F.col("order_date").isNotNull()
+    rows = base.select(
+        F.inline(F.array(
+            grain(GRAIN_DATE_STATE, F.col("order_date"), F.col("state"), no_text, no_text, no_text, dated),
+            grain(GRAIN_DATE_CATEGORY, F.col("order_date"), no_text, F.col("category"), no_text, no_text, dated),
+            grain(GRAIN_ORDER, no_date, no_text, no_text, F.col("order_id"), F.col("product_id"),
+                  F.col("quantity").isNotNull()))),
+        "sales", "quantity").where("use")
+    grouped = rows.groupBy("grain", "order_date", "state", "category", "order_id").agg(
         F.sum("sales").alias("_sales"),
-        F.count("quantity").alias("_n_valid_quantity"),
-        F.count_distinct(F.when(F.col("quantity").isNotNull(), F.col("product_id"))).alias("_products"),
-        F.sum("quantity").alias("_quantity"),
-    )
-    grain = (F.when(F.col("_g_state") == 0, F.lit(GRAIN_DATE_STATE))
-             .when(F.col("_g_category") == 0, F.lit(GRAIN_DATE_CATEGORY))
-             .otherwise(F.lit(GRAIN_ORDER)))
-    is_order = grain == GRAIN_ORDER
-    out = (grouped
-           .where(F.when(is_order, F.col("_n_valid_quantity") > 0)
-                  .otherwise(F.col("order_date").isNotNull()))
-           .select(grain.alias("grain"), "order_date", "state", "category", "order_id",
-                   F.when(~is_order, F.col("_sales").cast("double")).alias("total_sales"),
-                   F.when(is_order, F.col("_products")).cast("bigint").alias("distinct_products"),
-                   F.when(is_order, F.col("_quantity")).cast("bigint").alias("total_quantity"),
-                   *([F.when(~is_order, F.col("_sales")).alias("total_sales_exact")]
-                     if with_decimal_total else [])))
-    return out
+        F.count_distinct("product").alias("_products"),
+        F.sum("quantity").alias("_quantity"))
+    is_order = F.col("grain") == GRAIN_ORDER
+    return grouped.select(
+        "grain", "order_date", "state", "category", "order_id",
+        F.when(~is_order, F.col("_sales").cast("double")).alias("total_sales"),
+        F.when(is_order, F.col("_products")).cast("bigint").alias("distinct_products"),
+        F.when(is_order, F.col("_quantity")).cast("bigint").alias("total_quantity"),
+        *([F.when(~is_order, F.col("_sales")).alias("total_sales_exact")] if with_decimal_total else []))
 
 
 def sales_by_customer_name(order_lines: DataFrame, exact: bool = False) -> DataFrame:
