@@ -40,7 +40,6 @@ def player_session_stats(sessions: DataFrame) -> DataFrame:
 
 
 PURCHASE_DAY_KEYS = ["purchase_date", "player_id", "purchase_type"]
-MONTH = "purchase_month"
 
 
 def on_time(purchases: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
@@ -61,10 +60,12 @@ def purchase_ingest_writer(spark: SparkSession, target: str, daily_changes: str
 
     Within a micro-batch the earliest-received copy of each purchase is kept; the
     stream arrives in delivery order, so that is the purchase's first delivery.
-    Copies written by earlier batches are removed by an anti-join against the table.
-    The table is partitioned by batch id and purchase month; copies share their
-    purchase time, so the anti-join reads only the month partitions present in the
-    batch, and only two columns of them.  A batch replayed after a failure ignores
+    Copies written by earlier batches are found by a semi-join of the table with the
+    batch's ids and removed.  The table is partitioned by batch id and purchase date;
+    copies share their purchase time, so the lookup reads only the date partitions
+    present in the batch, two columns of them, and the batch side (small) is what
+    gets broadcast or shuffled.  Files are sized by a rebalance of the batch on the
+    purchase date, so adaptive execution splits a large day and merges small ones.  A batch replayed after a failure ignores
     its own earlier output and overwrites its own partition, so the sink is
     exactly-once.
 
@@ -74,20 +75,20 @@ def purchase_ingest_writer(spark: SparkSession, target: str, daily_changes: str
     from martflow.sources.keyvalue import path_exists
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = (games.unique_purchases(batch)
-                 .withColumn("purchase_date", games.utc_date("purchase_ts"))
-                 .withColumn(MONTH, F.trunc("purchase_date", "month"))).persist()
+        first = games.unique_purchases(batch).withColumn("purchase_date", games.utc_date("purchase_ts")).persist()
         new = first
         try:
             if path_exists(spark, target):
-                # Months present in the batch: a handful of values, read to prune partitions.
-                months = [r[0] for r in first.select(MONTH).distinct().collect()]
+                # Dates present in the batch: a handful of values, read to prune partitions.
+                days = [r[0] for r in first.select("purchase_date").distinct().collect()]
+                keys = ["purchase_date", "purchase_id"]
                 seen = (spark.read.parquet(target)
-                        .where(F.col(MONTH).isin(months) & (F.col(BATCH) != batch_id))
-                        .select(MONTH, "purchase_id"))
-                new = first.join(seen, [MONTH, "purchase_id"], "left_anti")
+                        .where(F.col("purchase_date").isin(days) & (F.col(BATCH) != batch_id))
+                        .select(*keys)
+                        .join(first.select(*keys), keys, "left_semi"))
+                new = first.join(seen, keys, "left_anti")
             new = new.persist()
-            (new.drop("purchase_date").write.mode("overwrite").partitionBy(MONTH)
+            (new.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date")
              .parquet(f"{target}/{BATCH}={batch_id}"))
             if daily_changes:
                 (daily_purchase_totals(on_time(new, max_lateness))
