@@ -45,9 +45,22 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("word", normalize_word()).where(F.col("word") != "")
 
 
+# Characters that are neither ASCII letters or digits nor token separators.
+NOT_ALNUM_OR_SEPARATOR = "[^a-zA-Z0-9 \\t\\n\\x0B\\f\\r]"
+
+
 def clean_words(text_lines: DataFrame) -> DataFrame:
-    """One row per normalised word occurrence, column ``word``."""
-    return normalize_tokens(raw_words(text_lines))
+    """One row per normalised word occurrence, column ``word``.
+
+    Deleting every character that is neither a letter, a digit nor a separator from
+    the whole line, then lower-casing and splitting, yields exactly the normalised
+    tokens: separators stay where they were, and a token that normalises to nothing
+    leaves only adjacent separators behind.  That is one regular expression per line
+    instead of one per token.
+    """
+    kept = F.lower(F.regexp_replace(F.col("line"), NOT_ALNUM_OR_SEPARATOR, ""))
+    return (text_lines.select(F.explode(F.split(kept, WHITESPACE_RUN)).alias("word"))
+            .where(F.col("word") != ""))
 
 
 def word_count(text_lines: DataFrame, normalize: bool = True, min_count: int = 1) -> DataFrame:
