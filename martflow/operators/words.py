@@ -31,8 +31,12 @@ def tokenize_text(text_lines: DataFrame, keep: tuple[str, ...] = ("file_name", "
 
 
 def raw_words(text_lines: DataFrame) -> DataFrame:
-    """One row per raw token occurrence, column ``word``."""
-    return (text_lines.select(F.explode(_token_array()).alias("word"))
+    """One row per raw token occurrence, column ``word``.
+
+    Positions are not needed here, so the line is split as it is and the empty
+    strings that leading or trailing separators leave are dropped.
+    """
+    return (text_lines.select(F.explode(F.split(F.col("line"), WHITESPACE_RUN)).alias("word"))
             .where(F.col("word") != ""))
 
 
