@@ -222,3 +222,17 @@ def test_date_layout_parameter(spark):
             (2, "o2", "10/1/21", "10/1/21", "a", "A", "S", "p", "C", "1", "1", "1")]
     got = quality.normalize_dates(orders_df(spark, rows), "order_date", layout="yyyy-MM-dd").collect()
     assert [(r.row_id, r.iso_text) for r in got] == [(1, "2021-10-01")]
+
+
+def test_latin1_export_reads_intact_with_its_encoding(spark, scratch_dir):
+    # Made-up export line for the test, encoded as Latin-1.
+    header = ",".join(["row_id"] + [f"f{i}" for i in range(1, 21)])
+    fields = ["1", "o", "1/1/21", "1/2/21", "m", "c", "Zoë Müller", "s", "x", "y", "st", "1", "r", "p", "cat",
+              "sub", "n", "1", "1", "0", "0"]
+    os.makedirs(os.path.join(scratch_dir, "latin"))
+    with open(os.path.join(scratch_dir, "latin", "a.csv"), "w", encoding="latin-1") as f:
+        f.write(header + "\n" + ",".join(fields) + "\n")
+    got = delimited.scan_csv(spark, os.path.join(scratch_dir, "latin"), encoding="ISO-8859-1").collect()
+    assert got[0].customer_name == "Zoë Müller"
+    garbled = delimited.scan_csv(spark, os.path.join(scratch_dir, "latin")).collect()
+    assert garbled[0].customer_name != "Zoë Müller"
