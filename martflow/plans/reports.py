@@ -19,7 +19,7 @@ from martflow.functions.layouts import decimal_text, joined, plain_text
 from martflow.operators import games, ranking, retail, words
 from martflow.session import fresh_dir
 from martflow.sources.delimited import scan_mixed_records
-from martflow.sources.keyvalue import launch_epoch, read_lines, write_key_value
+from martflow.sources.keyvalue import launch_epoch, path_exists, read_lines, report_folder, write_key_value
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,15 @@ class Report:
     dropped: dict[str, int] = field(default_factory=dict)
 
 
+def _claim(spark: SparkSession, prefix: str, epoch: int | None) -> int:
+    """The launch epoch of a report, after checking that its folder does not exist yet."""
+    epoch = launch_epoch() if epoch is None else epoch
+    folder = report_folder(prefix, epoch)
+    if path_exists(spark, folder):
+        raise FileExistsError(f"report folder already exists: {folder}")
+    return epoch
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared folder and read it back."""
     path = fresh_dir(spark, name)
@@ -55,7 +64,7 @@ def _dropped(obs: Observation) -> dict[str, int]:
 def customer_profit_report(spark: SparkSession, order_lines: DataFrame, prefix: str,
                            epoch: int | None = None) -> Report:
     """Total profit per customer id, written as 'customer_id TAB total' lines."""
-    epoch = launch_epoch() if epoch is None else epoch
+    epoch = _claim(spark, prefix, epoch)
     watched, obs = _observe_invalid(order_lines, "customer_profit",
                                     invalid_profit=decimal_value("profit").isNull())
     table = materialize(spark, retail.profit_totals(watched), "customer_profit")
@@ -69,7 +78,7 @@ def top_customers_report(spark: SparkSession, order_lines: DataFrame, prefix: st
                          epoch: int | None = None) -> Report:
     """The k customers with the highest total profit, written in rank order."""
     k = ranking.parse_k(k)
-    epoch = launch_epoch() if epoch is None else epoch
+    epoch = _claim(spark, prefix, epoch)
     watched, obs = _observe_invalid(order_lines, "top_customers",
                                     invalid_profit=decimal_value("profit").isNull())
     table = materialize(spark, ranking.topk_customers_by_profit(watched, k, exact=True), "top_customers")
@@ -83,6 +92,7 @@ def top_customers_report(spark: SparkSession, order_lines: DataFrame, prefix: st
 def word_count_report(spark: SparkSession, text_lines: DataFrame, prefix: str, min_count: int = 2,
                       epoch: int | None = None) -> Report:
     """Normalised words seen at least ``min_count`` times, written as 'word TAB n' lines."""
+    epoch = _claim(spark, prefix, epoch)
     table = materialize(spark, words.word_count(text_lines, normalize=True, min_count=min_count), "word_count")
     folder = write_key_value(table, "word", "n", prefix, epoch)
     return Report(folder, table)
@@ -92,6 +102,7 @@ def top_words_report(spark: SparkSession, text_lines: DataFrame, prefix: str, k:
                      epoch: int | None = None) -> Report:
     """The k most frequent raw tokens, written in rank order."""
     k = ranking.parse_k(k)
+    epoch = _claim(spark, prefix, epoch)
     table = materialize(spark, ranking.topk_words(text_lines, k), "top_words")
     rank = [F.col("n").desc(), F.col("word").asc()]
     folder = write_key_value(table, "word", "n", prefix, epoch, order_by=rank)
@@ -101,6 +112,7 @@ def top_words_report(spark: SparkSession, text_lines: DataFrame, prefix: str, k:
 def sales_grouping_report(spark: SparkSession, order_lines: DataFrame, prefix: str,
                           epoch: int | None = None) -> Report:
     """Sales per date and state, per date and category, and basket stats per order, in one scan."""
+    epoch = _claim(spark, prefix, epoch)
     watched, obs = _observe_invalid(
         order_lines, "sales_grouping",
         invalid_sales=decimal_value("sales").isNull(),
@@ -126,6 +138,7 @@ def sales_grouping_report(spark: SparkSession, order_lines: DataFrame, prefix: s
 def customer_name_sales_report(spark: SparkSession, order_lines: DataFrame, prefix: str,
                                epoch: int | None = None) -> Report:
     """Total sales per customer name (shared names merged), as 'name TAB total' lines."""
+    epoch = _claim(spark, prefix, epoch)
     table = materialize(spark, retail.sales_by_customer_name(order_lines, exact=True), "customer_name_sales")
     folder = write_key_value(table, "customer_name", decimal_text("total_sales"), prefix, epoch)
     return Report(folder, table.select("customer_name", F.col("total_sales").cast("double").alias("total_sales")))
@@ -134,6 +147,7 @@ def customer_name_sales_report(spark: SparkSession, order_lines: DataFrame, pref
 def distinct_customer_report(spark: SparkSession, order_lines: DataFrame, prefix: str,
                              epoch: int | None = None) -> Report:
     """Each customer name once, written as bare lines with no TAB."""
+    epoch = _claim(spark, prefix, epoch)
     table = materialize(spark, retail.distinct_customers(order_lines), "distinct_customers")
     folder = write_key_value(table, "customer_name", None, prefix, epoch)
     return Report(folder, table)
@@ -142,6 +156,7 @@ def distinct_customer_report(spark: SparkSession, order_lines: DataFrame, prefix
 def customer_order_join_report(spark: SparkSession, records_folder: str, prefix: str,
                                marker: str = "Customer#", epoch: int | None = None) -> Report:
     """Join customer and order records of one mixed folder on field 0; write 'name TAB comment'."""
+    epoch = _claim(spark, prefix, epoch)
     records = scan_mixed_records(spark, records_folder, marker)
     customers = records.where(F.col("record_type") == "customer").select("key", F.col("label").alias("customer_name"))
     orders = records.where(F.col("record_type") == "order").select("key", F.col("label").alias("order_comment"))
@@ -154,6 +169,7 @@ def customer_order_join_report(spark: SparkSession, records_folder: str, prefix:
 def ship_date_sort_report(spark: SparkSession, order_lines: DataFrame, prefix: str, direction: str = "desc",
                           epoch: int | None = None) -> Report:
     """Every line with a valid ship date, ordered by it, as 'yyyy-MM-dd TAB order_id,customer_name'."""
+    epoch = _claim(spark, prefix, epoch)
     ordered = ranking.sort_ship_date(order_lines, direction)
     folder = write_key_value(ordered, F.date_format("ship_date", "yyyy-MM-dd"),
                              joined("order_id", "customer_name"), prefix, epoch)
@@ -163,6 +179,7 @@ def ship_date_sort_report(spark: SparkSession, order_lines: DataFrame, prefix: s
 def line_profit_sort_report(spark: SparkSession, order_lines: DataFrame, prefix: str, direction: str = "asc",
                             epoch: int | None = None) -> Report:
     """Every line with a valid profit, ordered by it, as 'customer_id,customer_name TAB profit'."""
+    epoch = _claim(spark, prefix, epoch)
     ordered = ranking.sort_line_profit(order_lines, direction, exact=True)
     folder = write_key_value(ordered, joined("customer_id", "customer_name"), decimal_text("profit"),
                              prefix, epoch)
