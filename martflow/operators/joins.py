@@ -9,6 +9,8 @@ final shuffle see one row per customer instead of one per order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,10 @@ SELECT DISTINCT customer_name FROM {order_lines} WHERE customer_name IS NOT NULL
 
 
 def _register(df: DataFrame, name: str) -> str:
-    df.createOrReplaceTempView(name)
-    return name
+    """Register ``df`` as a temporary view under a name no other caller uses."""
+    view = f"{name}_{uuid.uuid4().hex[:8]}"
+    df.createOrReplaceTempView(view)
+    return view
 
 
 def sql_join(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
