@@ -7,7 +7,7 @@ the report aggregate, whose map-side step combines partial sums per report key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Period labels of event purchases, matched exactly (case and spaces count).
@@ -30,13 +30,14 @@ def unique_purchases(game_purchases: DataFrame) -> DataFrame:
 
     Redelivered copies normally agree apart from ``received_ts``; when they do not,
     the first delivery is the purchase (ties broken by the remaining columns), the
-    same copy a stream consumer keeps.  ``max_by``/``min_by`` are partial aggregates,
-    so copies collapse map-side before the shuffle on purchase_id.
+    same copy a stream consumer keeps.  ``row_number() = 1`` over the purchase id is
+    planned with a partial per-key limit before the shuffle, so many copies of one
+    purchase collapse on the map side.
     """
-    order = F.struct("received_ts", "purchase_ts", "player_id", "purchase_type", "amount")
-    first = F.min_by(F.struct(*PURCHASE_COLUMNS[1:]), order).alias("_p")
-    return (game_purchases.groupBy("purchase_id").agg(first)
-            .select("purchase_id", *[F.col(f"_p.{c}").alias(c) for c in PURCHASE_COLUMNS[1:]]))
+    first = Window.partitionBy("purchase_id").orderBy("received_ts", "purchase_ts", "player_id", "purchase_type",
+                                                      "amount")
+    return (game_purchases.withColumn("_copy", F.row_number().over(first))
+            .where(F.col("_copy") == 1).select(*PURCHASE_COLUMNS))
 
 
 def purchases_by_day_player_type(game_purchases: DataFrame) -> DataFrame:
