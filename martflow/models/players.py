@@ -12,7 +12,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.games import unique_purchases, utc_date
+from martflow.operators.games import unique_purchases, unique_sessions, utc_date
 
 SEGMENT_FEATURES = ["n_purchases", "avg_minutes", "avg_games"]
 
@@ -22,7 +22,7 @@ def player_features(game_purchases: DataFrame, player_sessions: DataFrame) -> Da
     purchases = (unique_purchases(game_purchases).groupBy("player_id")
                  .agg(F.count(F.lit(1)).alias("n_purchases"),
                       F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total_amount")))
-    sessions = (player_sessions.dropDuplicates(["session_id"]).groupBy("player_id")
+    sessions = (unique_sessions(player_sessions).groupBy("player_id")
                 .agg(F.count(F.lit(1)).alias("n_sessions"),
                      F.avg("session_minutes").alias("avg_minutes"),
                      F.avg(F.col("n_games").cast("double")).alias("avg_games")))
@@ -66,7 +66,7 @@ def weekly_spend(game_purchases: DataFrame) -> DataFrame:
 
 
 def weekly_sessions(player_sessions: DataFrame) -> DataFrame:
-    return (player_sessions.dropDuplicates(["session_id"])
+    return (unique_sessions(player_sessions)
             .withColumn("week_start", F.date_trunc("week", utc_date("session_start")).cast("date"))
             .groupBy("player_id", "week_start").agg(F.count(F.lit(1)).alias("sessions")))
 

@@ -7,9 +7,11 @@ the report aggregate, whose map-side step combines partial sums per report key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.rows import first_per_key
+
 # Period labels of event purchases, matched exactly (case and spaces count).
 PERIOD_PRE = "pre"
 PERIOD_DURING = "pendant"
@@ -34,10 +36,8 @@ def unique_purchases(game_purchases: DataFrame) -> DataFrame:
     planned with a partial per-key limit before the shuffle, so many copies of one
     purchase collapse on the map side.
     """
-    first = Window.partitionBy("purchase_id").orderBy("received_ts", "purchase_ts", "player_id", "purchase_type",
-                                                      "amount")
-    return (game_purchases.withColumn("_copy", F.row_number().over(first))
-            .where(F.col("_copy") == 1).select(*PURCHASE_COLUMNS))
+    order = ["received_ts", "purchase_ts", "player_id", "purchase_type", "amount"]
+    return first_per_key(game_purchases, ["purchase_id"], order).select(*PURCHASE_COLUMNS)
 
 
 def purchases_by_day_player_type(game_purchases: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def purchases_by_day_player_type(game_purchases: DataFrame) -> DataFrame:
 
 
 def unique_sessions(player_sessions: DataFrame) -> DataFrame:
-    """One row per session_id; repeated session rows are exact copies."""
-    return player_sessions.dropDuplicates(["session_id"])
+    """One row per session_id; repeated session rows are exact copies, so whole-row distinct."""
+    return player_sessions.distinct()
 
 
 def player_session_stats(player_sessions: DataFrame) -> DataFrame:

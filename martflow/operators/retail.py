@@ -129,5 +129,9 @@ def distinct_customers(order_lines: DataFrame) -> DataFrame:
 
 
 def dedupe_order_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per row_id; repeated row ids are exact copies, so any copy is the row."""
-    return order_lines.dropDuplicates(["row_id"])
+    """One row per row_id.
+
+    Rows that share a row_id are exact copies, so removing repeated whole rows gives
+    one row per row_id; as a hash aggregate on all columns it drops copies map-side.
+    """
+    return order_lines.distinct()

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martflow.functions.rows import first_per_key
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -36,8 +38,7 @@ def latest_values(spark: SparkSession, path: str, keys: Sequence[str], schema=No
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return first_per_key(log, keys, [F.col(BATCH_COLUMN).desc()]).select(*keys, *values)
 
 
 def run_update_aggregate(aggregate: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
