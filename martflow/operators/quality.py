@@ -50,11 +50,13 @@ def normalize_dates(order_lines: DataFrame, column: str = "ship_date", layout: s
 def order_lines_quality_summary(order_lines: DataFrame) -> DataFrame:
     """Per checked column: rows, nulls, present-but-invalid values, and repeated rows.
 
-    All counts come from one global aggregate (a partial count per task, then one
-    tiny merge); only the distinct row-id count needs a shuffle by row_id.
+    The null and invalid counts are one global aggregate (a partial count per task,
+    then one tiny merge, no shuffle of rows).  The distinct row-id count is a scalar
+    subquery that reads only ``row_id`` and is the only part shuffled.
     """
     checks = dict(CHECKS)
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_distinct("row_id").alias("n_ids")]
+    n_ids = order_lines.select(F.count_distinct("row_id")).scalar()
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
     for name, value in checks.items():
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__null"))
         aggs.append(F.count_if(is_invalid(name, value())).alias(f"{name}__invalid"))
@@ -64,8 +66,8 @@ def order_lines_quality_summary(order_lines: DataFrame) -> DataFrame:
     names = [*checks, "customer_name"]
     pairs = ", ".join(f"'{n}', {n}__null, {n}__invalid" for n in names)
     return (order_lines.agg(*aggs)
-            .selectExpr("n_rows", "n_rows - n_ids AS n_repeated",
-                        f"stack({len(names)}, {pairs}) AS (column_name, n_null, n_invalid)")
+            .withColumn("n_repeated", F.col("n_rows") - n_ids)
+            .selectExpr("n_rows", "n_repeated", f"stack({len(names)}, {pairs}) AS (column_name, n_null, n_invalid)")
             .select("column_name", F.col("n_rows").cast("bigint"), F.col("n_null").cast("bigint"),
                     F.col("n_invalid").cast("bigint"), F.col("n_repeated").cast("bigint")))
 
