@@ -32,56 +32,69 @@ def _prefix(spark: SparkSession, name: str) -> str:
 # Store order lines: summaries -------------------------------------------------------
 
 def profit_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Total profit per customer id over order lines with a valid profit."""
     return retail.profit_by_customer(_t(spark, base, "order_lines"))
 
 
 def sales_by_date_state(spark: SparkSession, base: str) -> DataFrame:
+    """Total sales per order date and state over lines with a valid order date and sales."""
     return retail.sales_by_date_state(_t(spark, base, "order_lines"))
 
 
 def sales_by_date_category(spark: SparkSession, base: str) -> DataFrame:
+    """Total sales per order date and product category over lines with a valid order date and sales."""
     return retail.sales_by_date_category(_t(spark, base, "order_lines"))
 
 
 def order_basket_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: distinct products and total quantity over lines with a valid quantity."""
     return retail.order_basket_stats(_t(spark, base, "order_lines"))
 
 
 def sales_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per date and state, per date and category, and basket stats per order, tagged by grain, from one scan."""
     return retail.sales_grouping_sets(_t(spark, base, "order_lines"))
 
 
 def sales_by_customer_name(spark: SparkSession, base: str) -> DataFrame:
+    """Total sales per customer name; customers sharing a name are merged."""
     return retail.sales_by_customer_name(_t(spark, base, "order_lines"))
 
 
 def distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer name of the order lines once."""
     return retail.distinct_customers(_t(spark, base, "order_lines"))
 
 
 def dedupe_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The order line table with repeated copies of a row collapsed to one row per row_id."""
     return retail.dedupe_order_lines(_t(spark, base, "order_lines"))
 
 
 # Store order lines: quality -----------------------------------------------------------
 
 def filter_valid_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines whose profit is a valid decimal, with the profit typed."""
     return quality.filter_valid_numbers(_t(spark, base, "order_lines"))
 
 
 def rejected_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every invalid date or measure of the order lines with its row id and column, for quarantine."""
     return quality.rejected_rows(_t(spark, base, "order_lines"))
 
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Ship dates turned into real dates and ISO text; lines with an invalid date dropped."""
     return quality.normalize_dates(_t(spark, base, "order_lines"))
 
 
 def order_lines_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls and invalid values per checked column of the order lines, and repeated rows."""
     return quality.order_lines_quality_summary(_t(spark, base, "order_lines"))
 
 
 def format_report_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Basket stats and character session counts rendered in the key/value report layouts."""
     baskets = retail.order_basket_stats(_t(spark, base, "order_lines"))
     sessions = games.sessions_by_character_season(_t(spark, base, "character_sessions"))
     return quality.format_report_rows(baskets, sessions)
@@ -90,160 +103,197 @@ def format_report_rows(spark: SparkSession, base: str) -> DataFrame:
 # Store order lines: sorts and rankings ---------------------------------------------------
 
 def sort_ship_date_desc(spark: SparkSession, base: str) -> DataFrame:
+    """Every line's ship date, order id and customer name, newest ship date first."""
     return ranking.sort_ship_date(_t(spark, base, "order_lines"), "desc")
 
 
 def sort_ship_date_asc(spark: SparkSession, base: str) -> DataFrame:
+    """Every line's ship date, order id and customer name, oldest ship date first."""
     return ranking.sort_ship_date(_t(spark, base, "order_lines"), "asc")
 
 
 def sort_line_profit_asc(spark: SparkSession, base: str) -> DataFrame:
+    """Every line's customer id, name and profit, lowest profit first."""
     return ranking.sort_line_profit(_t(spark, base, "order_lines"), "asc")
 
 
 def sort_line_profit_desc(spark: SparkSession, base: str) -> DataFrame:
+    """Every line's customer id, name and profit, highest profit first."""
     return ranking.sort_line_profit(_t(spark, base, "order_lines"), "desc")
 
 
 def sort_customers_by_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Customers (id and name spelling) by total profit, highest first."""
     return ranking.sort_customers_by_profit(_t(spark, base, "order_lines"), "desc")
 
 
 def topk_customers_by_profit(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customer ids with the highest total profit."""
     return ranking.topk_customers_by_profit(_t(spark, base, "order_lines"))
 
 
 def topk_lines_by_profit(spark: SparkSession, base: str) -> DataFrame:
+    """The ten single order lines with the highest profit."""
     return ranking.topk_lines_by_profit(_t(spark, base, "order_lines"))
 
 
 def top_customers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """The three customer ids with the highest total profit in each state."""
     return ranking.topk_customers_by_state(_t(spark, base, "order_lines"))
 
 
 # Text lines -----------------------------------------------------------------------
 
 def word_count_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each raw whitespace-separated token, case and punctuation kept."""
     return words.word_count(_t(spark, base, "text_lines"), normalize=False)
 
 
 def word_count_raw_min(spark: SparkSession, base: str) -> DataFrame:
+    """Raw token counts of tokens seen at least twice."""
     return words.word_count(_t(spark, base, "text_lines"), normalize=False, min_count=2)
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each normalised word (ASCII letters and digits, lower-cased)."""
     return words.word_count(_t(spark, base, "text_lines"), normalize=True)
 
 
 def word_count_min(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised word counts of words seen at least twice."""
     return words.word_count(_t(spark, base, "text_lines"), normalize=True, min_count=2)
 
 
 def tokenize_text(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw token with its file, line and position."""
     return words.tokenize_text(_t(spark, base, "text_lines"))
 
 
 def normalize_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every token's normalised form with its file, line and position; empty forms dropped."""
     return words.normalize_tokens(words.tokenize_text(_t(spark, base, "text_lines")))
 
 
 def topk_words(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent raw tokens, ties by token text."""
     return ranking.topk_words(_t(spark, base, "text_lines"))
 
 
 # Customers and orders ----------------------------------------------------------------
 
 def join_on_first_field(spark: SparkSession, base: str) -> DataFrame:
+    """Customer names paired with order comments where the order's own key equals the customer key."""
     return joins.join_on_first_field(_t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
 def join_customer_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's comment with the name of the customer who placed it."""
     return joins.join_customer_orders(_t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
 def join_total_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Total order value per customer name over orders of known customers."""
     return joins.join_total_by_customer(_t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
 def sql_join(spark: SparkSession, base: str) -> DataFrame:
+    """The customer/order join stated in SQL over temporary views."""
     return joins.sql_join(spark, _t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
 def sql_join_total(spark: SparkSession, base: str) -> DataFrame:
+    """Total order value per customer name stated in SQL over temporary views."""
     return joins.sql_join_total(spark, _t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
 def sql_distinct(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customer names stated in SQL over a temporary view."""
     return joins.sql_distinct(spark, _t(spark, base, "order_lines"))
 
 
 # Game datamarts ----------------------------------------------------------------------
 
 def purchases_by_day_player_type(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases and exact amount per UTC day, player and purchase type, each purchase once."""
     return games.purchases_by_day_player_type(_t(spark, base, "game_purchases"))
 
 
 def player_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per player: total purchases, mean session minutes and mean games per session."""
     return games.player_session_stats(_t(spark, base, "player_sessions"))
 
 
 def event_purchases_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Per event: purchases before, during and after it."""
     return games.event_purchases_by_period(_t(spark, base, "event_purchases"))
 
 
 def sessions_by_character_season(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per character and season."""
     return games.sessions_by_character_season(_t(spark, base, "character_sessions"))
 
 
 def win_rate_by_character_season(spark: SparkSession, base: str) -> DataFrame:
+    """Mean session win rate per character and season."""
     return games.win_rate_by_character_season(_t(spark, base, "character_sessions"))
 
 
 def character_season_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions, rated sessions, mean win rate and matches per character and season."""
     return games.character_season_summary(_t(spark, base, "character_sessions"))
 
 
 def player_purchase_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per player: purchases and spend beside session count and mean minutes."""
     return games.player_purchase_summary(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
 
 
 # Estimates --------------------------------------------------------------------------
 
 def approx_distinct_customers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers per state (HyperLogLog++)."""
     return approx.approx_distinct_customers_by_state(_t(spark, base, "order_lines"))
 
 
 def approx_distinct_players_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct paying players per day (HyperLogLog++)."""
     return approx.approx_distinct_players_by_day(_t(spark, base, "game_purchases"))
 
 
 def approx_profit_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median and 90th percentile of line profit per category."""
     return approx.approx_profit_quantiles_by_category(_t(spark, base, "order_lines"))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """About the 20 most frequent normalised words from per-task frequent-item summaries."""
     return approx.approx_top_words(_t(spark, base, "text_lines"))
 
 
 # Order feed -------------------------------------------------------------------------
 
 def skip_header(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines without line 0 of each file."""
     return feed.skip_header(_t(spark, base, "order_feed"))
 
 
 def filter_min_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines with at least 21 fields, with their field count."""
     return feed.filter_min_fields(_t(spark, base, "order_feed"))
 
 
 def project_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines with at least 21 fields split into the 21 named text fields."""
     return feed.project_fields(_t(spark, base, "order_feed"))
 
 
 def order_feed_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file: lines read, accepted, rejected and rejects by reason."""
     return feed.load_audit(_t(spark, base, "order_feed"))
 
 
 def order_feed_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines the feed corrects, with old and new measures and the profit change."""
     return feed.feed_corrections(_t(spark, base, "order_lines"), _t(spark, base, "order_feed"))
 
 
@@ -255,49 +305,59 @@ def order_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
 # Whole report jobs --------------------------------------------------------------------
 
 def customer_profit_report(spark: SparkSession, base: str) -> DataFrame:
+    """Profit per customer id written as a key/value text report."""
     return reports.customer_profit_report(spark, _t(spark, base, "order_lines"),
                                           _prefix(spark, "customer_profit")).result
 
 
 def top_customers_report(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most profitable customers written as a ranked text report."""
     return reports.top_customers_report(spark, _t(spark, base, "order_lines"),
                                         _prefix(spark, "top_customers")).result
 
 
 def word_count_report(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised words seen at least twice written as a key/value text report."""
     return reports.word_count_report(spark, _t(spark, base, "text_lines"), _prefix(spark, "word_count")).result
 
 
 def top_words_report(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent raw tokens written as a ranked text report."""
     return reports.top_words_report(spark, _t(spark, base, "text_lines"), _prefix(spark, "top_words")).result
 
 
 def sales_grouping_report(spark: SparkSession, base: str) -> DataFrame:
+    """The three sales grains written as one tagged key/value text report."""
     return reports.sales_grouping_report(spark, _t(spark, base, "order_lines"),
                                          _prefix(spark, "sales_grouping")).result
 
 
 def customer_name_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per customer name written as a key/value text report."""
     return reports.customer_name_sales_report(spark, _t(spark, base, "order_lines"),
                                               _prefix(spark, "customer_name_sales")).result
 
 
 def distinct_customer_report(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customer names written as a report of bare lines."""
     return reports.distinct_customer_report(spark, _t(spark, base, "order_lines"),
                                             _prefix(spark, "distinct_customers")).result
 
 
 def ship_date_sort_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lines by ship date, newest first, written as a globally ordered text report."""
     return reports.ship_date_sort_report(spark, _t(spark, base, "order_lines"),
                                          _prefix(spark, "ship_date_sort")).result
 
 
 def line_profit_sort_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lines by profit, lowest first, written as a globally ordered text report."""
     return reports.line_profit_sort_report(spark, _t(spark, base, "order_lines"),
                                            _prefix(spark, "line_profit_sort")).result
 
 
 def game_datamart_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The five game datamart reports written to five folders; returns lines per report."""
     folders = reports.game_datamart_reports(
         spark, _t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"),
         _t(spark, base, "event_purchases"), _t(spark, base, "character_sessions"),
@@ -335,6 +395,7 @@ def order_lines_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream delivered purchases into a table, each purchase once (its first delivery)."""
     root = fresh_dir(spark, "purchase_ingest")
     _run(sjobs.run_purchase_ingest(spark, stream_table(spark, base, "game_purchases"),
                                    f"{root}/table", f"{root}/_checkpoint"))
@@ -348,6 +409,7 @@ def _stream_aggregate(spark: SparkSession, name: str, aggregate: DataFrame, keys
 
 
 def streaming_purchases_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily purchase totals per player and type from the stream, on-time purchases only, each once."""
     root = fresh_dir(spark, "stream_purchases_by_day")
     _run(sjobs.run_purchase_ingest(spark, stream_table(spark, base, "game_purchases"), f"{root}/purchases",
                                    f"{root}/_checkpoint", daily_changes=f"{root}/daily_changes"))
@@ -355,16 +417,19 @@ def streaming_purchases_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised word counts maintained by a restartable stream over the text lines."""
     agg = sjobs.word_counts(stream_table(spark, base, "text_lines"))
     return _stream_aggregate(spark, "stream_word_count", agg, ["word"])
 
 
 def streaming_event_period_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per-event period counts maintained by a restartable stream."""
     agg = sjobs.event_period_counts(stream_table(spark, base, "event_purchases"))
     return _stream_aggregate(spark, "stream_event_periods", agg, ["event_id"])
 
 
 def streaming_player_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per-player session statistics maintained by a restartable stream."""
     agg = sjobs.player_session_stats(stream_table(spark, base, "player_sessions"))
     return _stream_aggregate(spark, "stream_player_sessions", agg, ["player_id"])
 
@@ -372,16 +437,20 @@ def streaming_player_session_stats(spark: SparkSession, base: str) -> DataFrame:
 # Models -------------------------------------------------------------------------------
 
 def loss_line_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a held-out order line loses money, from gradient-boosted trees."""
     return loss_lines.loss_line_classifier(_t(spark, base, "order_lines"))
 
 
 def player_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    """Player segments by k-means on purchases, session minutes and games per session."""
     return players.player_segments_kmeans(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
 
 
 def player_spend_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's spend forecast for the next four weeks."""
     return players.player_spend_forecast(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
 
 
 def character_win_rate_model(spark: SparkSession, base: str) -> DataFrame:
+    """Expected win rate per character and season, shrunk toward the overall rate."""
     return win_rates.character_win_rate_model(_t(spark, base, "character_sessions"))
