@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.checks import decimal_value, integer_value, is_invalid, mdy_date
-from martflow.functions.layouts import plain_text
+from martflow.functions.layouts import basket_key, basket_value, plain_text
 
 # Checked columns of the order line export and the typed value each must yield.
 CHECKS = {
@@ -76,9 +76,8 @@ def format_report_rows(basket_stats: DataFrame, character_sessions: DataFrame) -
     """Basket stats and character session counts in the original key/value text layouts."""
     baskets = basket_stats.select(
         F.lit("order_basket").alias("report"),
-        F.concat(F.lit("Order:"), plain_text("order_id")).alias("key"),
-        F.concat(F.lit("distinctProducts:"), plain_text("distinct_products"),
-                 F.lit(",totalQuantity:"), plain_text("total_quantity")).alias("value"))
+        basket_key("order_id").alias("key"),
+        basket_value("distinct_products", "total_quantity").alias("value"))
     sessions = character_sessions.select(
         F.lit("character_sessions").alias("report"),
         F.concat(plain_text("character_name"), F.lit(","), plain_text("season")).alias("key"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.checks import decimal_value, integer_value, mdy_date
+from martflow.functions import layouts
 from martflow.functions.layouts import decimal_text, joined, plain_text
 from martflow.operators import games, ranking, retail, words
 from martflow.session import fresh_dir
@@ -123,14 +124,12 @@ def sales_grouping_report(spark: SparkSession, order_lines: DataFrame, prefix: s
     grain = F.col("grain")
     date_text = plain_text(F.date_format("order_date", "yyyy-MM-dd"))
     key = (F.when(grain == retail.GRAIN_DATE_STATE,
-                  F.concat(F.lit("DateState: "), date_text, F.lit(", "), plain_text("state")))
+                  F.concat(F.lit(layouts.DATE_STATE_KEY), date_text, F.lit(", "), plain_text("state")))
            .when(grain == retail.GRAIN_DATE_CATEGORY,
-                 F.concat(F.lit("DateCategory: "), date_text, F.lit(", "), plain_text("category")))
-           .otherwise(F.concat(F.lit("Order:"), plain_text("order_id"))))
-    value = (F.when(grain == retail.GRAIN_ORDER,
-                    F.concat(F.lit("distinctProducts:"), plain_text("distinct_products"),
-                             F.lit(",totalQuantity:"), plain_text("total_quantity")))
-             .otherwise(F.concat(F.lit("TotalSales: "), decimal_text("total_sales_exact"))))
+                 F.concat(F.lit(layouts.DATE_CATEGORY_KEY), date_text, F.lit(", "), plain_text("category")))
+           .otherwise(layouts.basket_key("order_id")))
+    value = (F.when(grain == retail.GRAIN_ORDER, layouts.basket_value("distinct_products", "total_quantity"))
+             .otherwise(F.concat(F.lit(layouts.TOTAL_SALES_VALUE), decimal_text("total_sales_exact"))))
     folder = write_key_value(table, key, value, prefix, epoch)
     return Report(folder, table.drop("total_sales_exact"), dropped)
 
