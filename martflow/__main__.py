@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m martflow <job> <table_folder> [--master local[8]] [--show N] [--out PATH]
+    python -m martflow <job> <table_folder> [--master local[8]] [--show N] [--out PATH] [--explain]
     python -m martflow --list
 
 ``job`` is a function name in ``martflow.plans.jobs``.  The result is shown, or
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out", default=None)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list or not args.job:
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing table folder")
     spark = build_session(args.master)
     result = known[args.job](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
