@@ -103,3 +103,20 @@ def test_upsert_latest_feed_line_wins_and_is_idempotent(spark, small_dir, scratc
     latest = (accepted.groupBy("row_id").agg(F.max_by("product_name", F.struct("file_name", "line_no")).alias("p")))
     check = v2.join(latest, "row_id").where(~F.col("product_name").eqNullSafe(F.col("p")))
     assert check.count() == 0
+
+
+def test_compacted_changelog_gives_the_same_counts(spark, small_dir, scratch_dir):
+    tl = read_table(spark, small_dir, "text_lines")
+    src = os.path.join(scratch_dir, "src")
+    sink, ck, snaps = (os.path.join(scratch_dir, x) for x in ("changes", "ck", "snapshots"))
+    _split_into_files(tl, src, "line_no", 3, only=[1, 2])
+    stables.run_update_aggregate(sjobs.word_counts(_stream(spark, src, tl.schema)), sink, ck).awaitTermination()
+    upto = stables.compact_changelog(spark, sink, snaps, ["word"])
+    assert upto == 1
+    assert stables.compact_changelog(spark, sink, snaps, ["word"]) == 1
+    _split_into_files(tl, src, "line_no", 3, only=[3])
+    stables.run_update_aggregate(sjobs.word_counts(_stream(spark, src, tl.schema)), sink, ck).awaitTermination()
+    with_snapshot = stables.latest_values(spark, sink, ["word"], snapshots=snaps)
+    assert _rows(with_snapshot) == _rows(stables.latest_values(spark, sink, ["word"])) == _rows(words.word_count(tl))
+    assert stables.compact_changelog(spark, sink, snaps, ["word"]) == 2
+    assert _rows(stables.latest_values(spark, sink, ["word"], snapshots=snaps)) == _rows(words.word_count(tl))
