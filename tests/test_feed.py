@@ -57,6 +57,8 @@ def brute_force(line: str):
     n = len(pieces)
     while n and pieces[n - 1] == "":
         n -= 1
+    if not line.strip("".join(chr(c) for c in range(33))):
+        n = 0
     if not line.strip(" \t\r\n\x0b\x0c"):
         reason = "blank"
     elif n < 21:
@@ -117,7 +119,7 @@ def test_typed_fields(spark):
     rej = {r.line_no: r.reason for r in feed.order_feed_rejects(df).collect()}
     assert rej == {3: "too_few_fields", 4: "too_few_fields", 5: "blank", 6: "bad_row_id"}
     counts = {r.line_no: r.n_fields for r in feed.filter_min_fields(df, 1).collect()}
-    assert counts[4] == 20 and counts[2] == 21 and counts[3] == 3 and 5 in counts
+    assert counts[4] == 20 and counts[2] == 21 and counts[3] == 3 and 5 not in counts
 
 
 def test_corrections_compare_latest_feed_line_with_table(spark):
