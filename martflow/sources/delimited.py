@@ -38,7 +38,12 @@ NO_NULL_MARKER = "\u0000"
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below ``folder``, whatever the file names: column ``line``."""
+    """Every line of every file below ``folder``, whatever the file extensions: column ``line``.
+
+    Lines keep their text byte for byte, blank ones included.  Names starting with
+    ``_`` or ``.`` are hidden files (job markers, checksums) and are skipped, as
+    Hadoop input formats do.
+    """
     return (spark.read.option("recursiveFileLookup", "true").text(folder)
             .withColumnRenamed("value", "line"))
 
