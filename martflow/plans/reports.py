@@ -9,6 +9,7 @@ reads it, so the input is scanned once however often the result is used later.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,7 +50,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _observe_invalid(df: DataFrame, name: str, **checks) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    """Count rows failing each check as a side effect of the job's own scan."""
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count_if(cond).alias(reason) for reason, cond in checks.items()]
     return df.observe(obs, *metrics), obs
 
