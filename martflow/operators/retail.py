@@ -135,3 +135,51 @@ def dedupe_order_lines(order_lines: DataFrame) -> DataFrame:
     one row per row_id; as a hash aggregate on all columns it drops copies map-side.
     """
     return order_lines.distinct()
+
+
+def sales_rollup_by_month_region(order_lines: DataFrame) -> DataFrame:
+    """Sales per month, region and category with region and month subtotals and a grand total.
+
+    Lines need a valid order date and sales.  ``level`` tells the rows apart (a null
+    region in the data is not a subtotal): 0 month-region-category, 1 month-region,
+    3 month, 7 all months.  One scan and one ``Expand``; partial aggregation before
+    the shuffle.
+    """
+    base = (order_lines
+            .select(F.trunc(mdy_date("order_date"), "month").alias("order_month"), "region", "category",
+                    decimal_value("sales").alias("sales"))
+            .where(F.col("order_month").isNotNull() & F.col("sales").isNotNull()))
+    return (base.rollup("order_month", "region", "category")
+            .agg(F.grouping_id().cast("int").alias("level"),
+                 F.count(F.lit(1)).alias("n_lines"),
+                 F.sum("sales").cast("double").alias("total_sales"))
+            .select("level", "order_month", "region", "category", "n_lines", "total_sales"))
+
+
+def ship_delay_by_mode(order_lines: DataFrame) -> DataFrame:
+    """Days from order to shipment per ship mode over lines with both dates valid."""
+    delay = F.datediff(mdy_date("ship_date"), mdy_date("order_date"))
+    return (order_lines.select("ship_mode", delay.alias("days")).where(F.col("days").isNotNull())
+            .groupBy("ship_mode")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.avg("days").alias("avg_days"),
+                 F.min("days").alias("min_days"),
+                 F.max("days").alias("max_days"),
+                 F.count_if(F.col("days") < 0).alias("n_shipped_before_order")))
+
+
+def customer_lifetime_summary(order_lines: DataFrame) -> DataFrame:
+    """Per customer id over lines with a valid order date: orders, first and last order, sales, profit.
+
+    Sales and profit total only their valid values (null when there are none).
+    """
+    base = (order_lines
+            .select("customer_id", "order_id", mdy_date("order_date").alias("order_date"),
+                    decimal_value("sales").alias("sales"), decimal_value("profit").alias("profit"))
+            .where(F.col("order_date").isNotNull()))
+    return (base.groupBy("customer_id")
+            .agg(F.count_distinct("order_id").alias("n_orders"),
+                 F.min("order_date").alias("first_order_date"),
+                 F.max("order_date").alias("last_order_date"),
+                 F.sum("sales").cast("double").alias("total_sales"),
+                 F.sum("profit").cast("double").alias("total_profit")))

@@ -66,6 +66,21 @@ def distinct_customers(spark: SparkSession, base: str) -> DataFrame:
     return retail.distinct_customers(_t(spark, base, "order_lines"))
 
 
+def sales_rollup_by_month_region(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales per region and category with region, month and grand subtotals."""
+    return retail.sales_rollup_by_month_region(_t(spark, base, "order_lines"))
+
+
+def ship_delay_by_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Days from order to shipment per ship mode: mean, extremes and lines shipped before ordered."""
+    return retail.ship_delay_by_mode(_t(spark, base, "order_lines"))
+
+
+def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: orders, first and last order date, total sales and profit."""
+    return retail.customer_lifetime_summary(_t(spark, base, "order_lines"))
+
+
 def dedupe_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """The order line table with repeated copies of a row collapsed to one row per row_id."""
     return retail.dedupe_order_lines(_t(spark, base, "order_lines"))
