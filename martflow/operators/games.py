@@ -117,3 +117,49 @@ def player_purchase_summary(game_purchases: DataFrame, player_sessions: DataFram
                     "total_amount",
                     F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
                     "avg_minutes"))
+
+
+# Purchase types as the game defines them; other spellings are flagged by the quality summary.
+CANONICAL_PURCHASE_TYPES = ["gems", "coins", "skin", "battle_pass", "bundle"]
+# Deliveries later than this after the purchase are flagged as late.
+LATE_AFTER = "72 hours"
+
+
+def purchase_quality_summary(game_purchases: DataFrame) -> DataFrame:
+    """One row per check on the delivered purchases: how many rows fail it.
+
+    Checks: purchase_type null, purchase_type not one of the canonical lower-case
+    types, amount null, amount negative (refunds), delivered more than 72 hours
+    after purchase, and redelivered copies (rows minus distinct purchase ids).  The
+    counts are one global aggregate; the distinct id count is a scalar subquery.
+    """
+    t, a = F.col("purchase_type"), F.col("amount")
+    late = F.col("received_ts") > F.col("purchase_ts") + F.expr(f"INTERVAL {LATE_AFTER}")
+    checks = {
+        "purchase_type_null": t.isNull(),
+        "purchase_type_not_canonical": t.isNotNull() & ~t.isin(*CANONICAL_PURCHASE_TYPES),
+        "amount_null": a.isNull(),
+        "amount_negative": a < 0,
+        "delivered_late": late,
+    }
+    n_ids = game_purchases.select(F.count_distinct("purchase_id")).scalar()
+    counts = game_purchases.agg(F.count(F.lit(1)).alias("n_rows"),
+                                *[F.count_if(c).alias(name) for name, c in checks.items()])
+    names = [*checks, "redelivered_copies"]
+    counts = counts.withColumn("redelivered_copies", F.col("n_rows") - n_ids)
+    pairs = ", ".join(f"'{n}', {n}" for n in names)
+    return counts.selectExpr("n_rows", f"stack({len(names)}, {pairs}) AS (check_name, n_failing)") \
+        .select("check_name", F.col("n_rows").cast("bigint"), F.col("n_failing").cast("bigint"))
+
+
+def event_period_label_audit(event_purchases: DataFrame) -> DataFrame:
+    """Rows and purchases per stored period label, and whether the period counts use it.
+
+    Only the exact labels 'pre', 'pendant' and 'post' are counted by the per-event
+    summaries; this shows what other spellings (case, spaces, 'other', null) hold.
+    """
+    counted = F.col("period").isin(PERIOD_PRE, PERIOD_DURING, PERIOD_POST)
+    return (event_purchases.groupBy("period")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.coalesce(F.sum("n_purchases"), F.lit(0)).cast("bigint").alias("n_purchases"))
+            .withColumn("counted", F.coalesce(counted, F.lit(False))))

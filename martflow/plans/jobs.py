@@ -258,6 +258,16 @@ def character_season_summary(spark: SparkSession, base: str) -> DataFrame:
     return games.character_season_summary(_t(spark, base, "character_sessions"))
 
 
+def purchase_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Failing rows per quality check of the delivered purchases."""
+    return games.purchase_quality_summary(_t(spark, base, "game_purchases"))
+
+
+def event_period_label_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and purchases per stored period label, and whether the period counts use it."""
+    return games.event_period_label_audit(_t(spark, base, "event_purchases"))
+
+
 def player_purchase_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per player: purchases and spend beside session count and mean minutes."""
     return games.player_purchase_summary(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
