@@ -1,8 +1,9 @@
 """Game datamart metrics: purchases, sessions, event periods and character seasons.
 
-Redelivered purchases and repeated session rows are collapsed by their ids before
-counting: one aggregate on the id (whose map-side step already drops copies), then
-the report aggregate, whose map-side step combines partial sums per report key.
+Redelivered purchases are collapsed to their first delivery by a window on the
+purchase id whose per-key limit also runs before the shuffle; repeated session rows
+are exact copies and are collapsed by a hash distinct.  Report aggregates then
+combine partial sums per report key on the map side.
 """
 
 from __future__ import annotations
