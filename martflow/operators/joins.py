@@ -28,8 +28,8 @@ def join_customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def join_on_first_field(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """(customer_name, order_comment) pairing a customer with the order whose own key equals its key.
 
-    This keeps the original exercise's key choice: the order's first field is its
-    order key, not its customer key.
+    The order's first field is its own order key, not its customer key; reports that
+    pair records by their first field use this join.
     """
     o = orders.select(F.col("order_key").alias("customer_key"), F.col("comment").alias("order_comment"))
     return o.join(_customers(customers), "customer_key", "inner").select("customer_name", "order_comment")

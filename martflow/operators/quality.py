@@ -73,7 +73,7 @@ def order_lines_quality_summary(order_lines: DataFrame) -> DataFrame:
 
 
 def format_report_rows(basket_stats: DataFrame, character_sessions: DataFrame) -> DataFrame:
-    """Basket stats and character session counts in the original key/value text layouts."""
+    """Basket stats and character session counts in the key/value text layouts of the reports."""
     baskets = basket_stats.select(
         F.lit("order_basket").alias("report"),
         basket_key("order_id").alias("key"),
