@@ -48,18 +48,27 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("value", "line"))
 
 
-def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: str = '"') -> DataFrame:
+CSV_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
+
+
+def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: str = '"',
+             on_error: str = "keep") -> DataFrame:
     """Order line CSV files, each starting with a header, read with the fixed 21-field schema.
 
     An unquoted empty field is null; a quoted empty field is the empty string (the
     null marker is set to a character that never occurs, so ``""`` stays text).
-    ``quote=""`` turns quoting off and splits on every comma.
+    ``quote=""`` turns quoting off and splits on every comma.  A line whose row_id
+    is not an integer or whose field count is not 21 is kept with nulls
+    (``on_error='keep'``), left out (``'drop'``) or fails the read (``'fail'``);
+    field values are validated later, by the queries that use them.
     """
+    if on_error not in CSV_MODES:
+        raise ValueError(f"on_error must be one of {sorted(CSV_MODES)}, got {on_error!r}")
     return (spark.read
             .option("recursiveFileLookup", "true")
             .csv(folder, schema=ORDER_LINE_SCHEMA, header=True, sep=",", quote=quote or "\u0000",
                  escape=quote or "\\", encoding=encoding, multiLine=False, nullValue=NO_NULL_MARKER,
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE"))
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode=CSV_MODES[on_error]))
 
 
 def _pipe_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,3 +236,20 @@ def test_latin1_export_reads_intact_with_its_encoding(spark, scratch_dir):
     assert got[0].customer_name == "Zoë Müller"
     garbled = delimited.scan_csv(spark, os.path.join(scratch_dir, "latin")).collect()
     assert garbled[0].customer_name != "Zoë Müller"
+
+
+def test_csv_reader_keeps_drops_or_fails_malformed_lines(spark, scratch_dir):
+    # Made-up export for the test: one good line, one with a text row id, one short line.
+    header = ",".join(["row_id"] + [f"f{i}" for i in range(1, 21)])
+    good = ",".join(["1"] + ["x"] * 20)
+    bad_id = ",".join(["one"] + ["x"] * 20)
+    short = "3,x,x"
+    os.makedirs(os.path.join(scratch_dir, "csv"))
+    with open(os.path.join(scratch_dir, "csv", "a.csv"), "w") as f:
+        f.write("\n".join([header, good, bad_id, short]) + "\n")
+    folder = os.path.join(scratch_dir, "csv")
+    kept = delimited.scan_csv(spark, folder).collect()
+    assert len(kept) == 3 and kept[1].row_id is None and kept[2].ship_date is None
+    assert [r.row_id for r in delimited.scan_csv(spark, folder, on_error="drop").collect()] == [1]
+    with pytest.raises(Exception):
+        delimited.scan_csv(spark, folder, on_error="fail").collect()
