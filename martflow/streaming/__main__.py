@@ -3,7 +3,8 @@
     python -m martflow.streaming <job> <source_folder> <root> [--once] [--every "1 minute"]
         [--files-per-trigger N] [--master URL]
 
-Jobs: ``purchases`` (exactly-once purchase table and daily totals), ``words``,
+Jobs: ``purchases`` (exactly-once purchase table and daily totals), ``words`` (also
+over plain text files with ``--format text``),
 ``event_periods``, ``sessions``, ``feed`` (order feed load).  Files landing in the
 source folder are picked up by later triggers; the checkpoint under ``root`` records
 what was processed, so stopping and restarting neither loses nor repeats input.
@@ -35,14 +36,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--every", default="1 minute")
     parser.add_argument("--files-per-trigger", type=int, default=None)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                        help="text: plain files, one row per line (words job only)")
     args = parser.parse_args(argv)
+    if args.format == "text" and args.job != "words":
+        parser.error("--format text only applies to the words job")
 
     spark = build_session(args.master, app_name=f"martflow-stream-{args.job}")
-    schema = spark.read.parquet(args.source).schema
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if args.files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(args.files_per_trigger))
-    stream = reader.parquet(args.source)
+    if args.format == "text":
+        stream = reader.text(args.source).withColumnRenamed("value", "line")
+    else:
+        stream = reader.schema(spark.read.parquet(args.source).schema).parquet(args.source)
     root = args.root.rstrip("/")
 
     if args.job == "purchases":
