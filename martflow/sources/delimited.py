@@ -8,7 +8,7 @@ and significant spaces, so they are split explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,49 @@ def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail")
             .csv(folder, schema=CHARACTER_SESSION_SCHEMA, header=False, sep=",", quote='"', escape='"',
                  nullValue=NO_NULL_MARKER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                  mode=mode))
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def number_lines(lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """(file_name, line_no, line) for rows of Spark's text source, line_no 0-based per file.
+
+    ``lines`` must be a text-source read with ``_metadata.file_path`` and
+    ``_metadata.file_block_start`` selected as ``file_path`` and ``block`` and the
+    line as ``line``.  Rows of one file block are read in order by one task, so a
+    row's place in its block is its id minus the block's first id; a prefix sum over
+    the file's blocks (one small row per block) gives the lines before the block.
+    No file is ever gathered into one task.  ``file_name`` is relative to ``folder``.
+    """
+    spark = lines.sparkSession
+    ided = lines.withColumn("_id", F.monotonically_increasing_id())
+    blocks = ided.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # Paths come URL-encoded; a literal '+' must survive the decoding.
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    name = path
+    if folder is not None:
+        root = _qualified(spark, folder).rstrip("/") + "/"
+        name = F.when(path.startswith(root), path.substr(len(root) + 1, 1 << 30)).otherwise(path)
+    return (ided.join(blocks, ["file_path", "block"])
+            .select(name.alias("file_name"),
+                    (F.col("_before") + F.col("_id") - F.col("_first")).cast("int").alias("line_no"),
+                    "line"))
+
+
+def scan_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every export file below ``folder`` as (file_name, line_no, line).
+
+    ``file_name`` is the path below ``folder``; ``line_no`` counts from 0 within the
+    file, blank lines included, so line 0 is each file's header.  This is the layout
+    the order feed load takes.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("block")))
+    return number_lines(lines, folder)

@@ -3,8 +3,9 @@
     python -m martflow.streaming <job> <source_folder> <root> [--once] [--every "1 minute"]
         [--files-per-trigger N] [--master URL]
 
-Jobs: ``purchases`` (exactly-once purchase table and daily totals), ``words`` (also
-over plain text files with ``--format text``),
+Jobs: ``purchases`` (exactly-once purchase table and daily totals), ``words`` and
+``feed`` (both also over plain text files with ``--format text``: prose files, or raw
+export CSV files whose lines are numbered per file),
 ``event_periods``, ``sessions``, ``feed`` (order feed load).  Files landing in the
 source folder are picked up by later triggers; the checkpoint under ``root`` records
 what was processed, so stopping and restarting neither loses nor repeats input.
@@ -37,12 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--files-per-trigger", type=int, default=None)
     parser.add_argument("--master", default=None)
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet",
-                        help="text: plain files, one row per line (words job only)")
+                        help="text: plain files, one row per line (words and feed jobs)")
     args = parser.parse_args(argv)
-    if args.format == "text" and args.job != "words":
-        parser.error("--format text only applies to the words job")
+    if args.format == "text" and args.job not in ("words", "feed"):
+        parser.error("--format text only applies to the words and feed jobs")
 
     spark = build_session(args.master, app_name=f"martflow-stream-{args.job}")
+    if args.job == "feed" and args.format == "text":
+        query = feed_load.run_feed_load_from_files(spark, args.source, args.root.rstrip("/"),
+                                                   available_now=args.once,
+                                                   max_files_per_trigger=args.files_per_trigger)
+        query.awaitTermination()
+        return 0
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if args.files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(args.files_per_trigger))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import datetime as dt
 import re
 from decimal import Decimal
@@ -140,3 +141,27 @@ def test_corrections_compare_latest_feed_line_with_table(spark):
     assert got[1].file_name == "b.csv" and got[1].new_profit == "-0.5" and got[1].changed
     assert got[1].profit_delta == Decimal("-2.0000")
     assert not got[2].changed and got[2].profit_delta == Decimal("0")
+
+
+def test_export_files_read_back_with_line_numbers(spark, small_dir, scratch_dir):
+    from martflow.sources.delimited import scan_export_lines
+
+    fd = read_table(spark, small_dir, "order_feed")
+    rows = sorted((r.file_name, r.line_no, r.line) for r in fd.collect())
+    by_file = {}
+    for name, no, line in rows:
+        by_file.setdefault(name, []).append((no, line))
+    for name, numbered in by_file.items():
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        assert [n for n, _ in numbered] == list(range(len(numbered)))
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for _, line in numbered))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")  # several blocks per file, so numbering crosses splits
+    try:
+        got = sorted((r.file_name, r.line_no, r.line) for r in scan_export_lines(spark, scratch_dir).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert got == rows

@@ -120,3 +120,27 @@ def test_compacted_changelog_gives_the_same_counts(spark, small_dir, scratch_dir
     assert _rows(with_snapshot) == _rows(stables.latest_values(spark, sink, ["word"])) == _rows(words.word_count(tl))
     assert stables.compact_changelog(spark, sink, snaps, ["word"]) == 2
     assert _rows(stables.latest_values(spark, sink, ["word"], snapshots=snaps)) == _rows(words.word_count(tl))
+
+
+def test_feed_load_from_raw_files_matches_table_load(spark, small_dir, scratch_dir):
+    fd = read_table(spark, small_dir, "order_feed")
+    landing = os.path.join(scratch_dir, "landing")
+    for name, numbered in _group_lines(fd).items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for _, line in numbered))
+    root = os.path.join(scratch_dir, "load")
+    for _ in range(2):
+        feed_load.run_feed_load_from_files(spark, landing, root, max_files_per_trigger=2).awaitTermination()
+    got = feed_load.read_loaded(spark, root, feed_load.ACCEPTED)
+    assert _rows(got) == _rows(feed.order_feed_ingest(fd))
+    assert _rows(feed_load.read_loaded(spark, root, feed_load.AUDIT).select(*feed.load_audit(fd).columns)) == \
+        _rows(feed.load_audit(fd))
+
+
+def _group_lines(df):
+    by_file = {}
+    for r in sorted((r.file_name, r.line_no, r.line) for r in df.collect()):
+        by_file.setdefault(r[0], []).append((r[1], r[2]))
+    return by_file
