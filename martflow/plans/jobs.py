@@ -476,6 +476,11 @@ def player_spend_forecast(spark: SparkSession, base: str) -> DataFrame:
     return players.player_spend_forecast(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
 
 
+def player_spend_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast error over the last four weeks, hidden from the forecast, beside repeating the last week."""
+    return players.backtest_spend_forecast(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
+
+
 def character_win_rate_model(spark: SparkSession, base: str) -> DataFrame:
     """Expected win rate per character and season, shrunk toward the overall rate."""
     return win_rates.character_win_rate_model(_t(spark, base, "character_sessions"))
