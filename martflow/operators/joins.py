@@ -79,3 +79,22 @@ def sql_join_total(spark: SparkSession, customers: DataFrame, orders: DataFrame)
 
 def sql_distinct(spark: SparkSession, order_lines: DataFrame) -> DataFrame:
     return spark.sql(SQL_DISTINCT.format(order_lines=_register(order_lines, "order_lines")))
+
+
+def order_concentration(customers: DataFrame, orders: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` customer keys with the most orders, their share of all orders, and whether known.
+
+    Sizes the skew of joins on the customer key: a key holding a large share lands in
+    one join partition unless adaptive execution splits it.  Counts are one partial
+    aggregate; the total is a scalar subquery; the known-customer flag is a semi-join
+    of the k keys only.
+    """
+    total = orders.select(F.count(F.lit(1))).scalar()
+    top = (orders.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n_orders"))
+           .orderBy(F.col("n_orders").desc(), F.col("customer_key")).limit(k))
+    known = customers.select("customer_key").join(top.select("customer_key"), "customer_key", "left_semi") \
+        .withColumn("known_customer", F.lit(True))
+    return (top.join(known, "customer_key", "left")
+            .select("customer_key", "n_orders", (F.col("n_orders") / total).alias("share_of_orders"),
+                    F.coalesce("known_customer", F.lit(False)).alias("known_customer"))
+            .orderBy(F.col("n_orders").desc(), F.col("customer_key")))

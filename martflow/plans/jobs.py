@@ -211,6 +211,11 @@ def join_total_by_customer(spark: SparkSession, base: str) -> DataFrame:
     return joins.join_total_by_customer(_t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
 
 
+def order_concentration_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 customer keys with the most orders, their share of all orders, and whether known."""
+    return joins.order_concentration(_t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
+
+
 def sql_join(spark: SparkSession, base: str) -> DataFrame:
     """The customer/order join stated in SQL over temporary views."""
     return joins.sql_join(spark, _t(spark, base, "tbl_customers"), _t(spark, base, "tbl_orders"))
