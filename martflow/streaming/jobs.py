@@ -1,8 +1,10 @@
 """Streaming jobs over delivered events: purchases, words, event periods and sessions.
 
 Each builder takes a streaming DataFrame (any source: files, a message bus) and
-returns either a running aggregate or, for the ingest, a query handle.  State lives
-in the state store under the query's checkpoint, on the shared folder.
+returns either a running aggregate or, for the ingest, a query handle.  Running
+aggregates keep their state in the state store under the query's checkpoint on the
+shared folder; the purchase ingest keeps no state of its own: the table it appends
+to, partitioned by purchase date, is what later micro-batches check copies against.
 """
 
 from __future__ import annotations
