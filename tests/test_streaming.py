@@ -144,3 +144,16 @@ def _group_lines(df):
     for r in sorted((r.file_name, r.line_no, r.line) for r in df.collect()):
         by_file.setdefault(r[0], []).append((r[1], r[2]))
     return by_file
+
+
+def test_merge_from_loaded_texts_equals_merge_from_the_feed(spark, small_dir, scratch_dir):
+    ol = read_table(spark, small_dir, "order_lines")
+    fd = read_table(spark, small_dir, "order_feed")
+    load = os.path.join(scratch_dir, "load")
+    feed_load.run_feed_load(_stream(spark, small_dir + "/order_feed.parquet", fd.schema, max_files=1), load) \
+        .awaitTermination()
+    loaded = feed_load.read_loaded(spark, load, feed_load.ACCEPTED_TEXTS)
+    merged = feed_load.upsert_order_lines(spark, os.path.join(scratch_dir, "a"), loaded, initial=ol)
+    direct = feed_load.upsert_order_lines(spark, os.path.join(scratch_dir, "b"),
+                                          feed.accepted_texts(feed.checked_lines(fd)), initial=ol)
+    assert _rows(merged) == _rows(direct)
