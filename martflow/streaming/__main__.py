@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--every", default="1 minute")
     parser.add_argument("--files-per-trigger", type=int, default=None)
+    parser.add_argument("--compact-every", type=int, default=3600,
+                        help="seconds between change-log compactions of running aggregates")
     parser.add_argument("--master", default=None)
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet",
                         help="text: plain files, one row per line (words and feed jobs)")
@@ -73,9 +75,14 @@ def main(argv: list[str] | None = None) -> int:
                   .option("checkpointLocation", f"{root}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime=args.every)
     query = writer.start()
-    query.awaitTermination()
-    if args.job in AGGREGATES and args.once:
-        tables.compact_changelog(spark, f"{root}/changes", f"{root}/snapshots", AGGREGATES[args.job][1])
+    if args.job not in AGGREGATES:
+        query.awaitTermination()
+        return 0
+    keys = AGGREGATES[args.job][1]
+    # Fold committed change batches into a snapshot now and then, and once at the end.
+    while not query.awaitTermination(args.compact_every):
+        tables.compact_changelog(spark, f"{root}/changes", f"{root}/snapshots", keys)
+    tables.compact_changelog(spark, f"{root}/changes", f"{root}/snapshots", keys)
     return 0
 
 

@@ -74,15 +74,17 @@ def compact_changelog(spark: SparkSession, path: str, snapshots: str, keys: Sequ
     """Write the current value of every group as a new snapshot; return the last batch it covers.
 
     The snapshot is the previous snapshot merged with the change partitions written
-    after it.  Nothing is removed: earlier snapshots and change partitions stay, but
-    readers given ``snapshots`` no longer read them.
+    after it, up to the newest batch whose write committed, so it can run while the
+    stream keeps writing.  Nothing is removed: earlier snapshots and change
+    partitions stay, but readers given ``snapshots`` no longer read them.
     """
-    log, upto = _combined(spark, path, snapshots)
-    if log is None:
-        return upto
-    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None or last <= upto:
+    base, upto = _snapshot(spark, snapshots)
+    committed = versions.committed_versions(spark, path, f"{BATCH_COLUMN}=")
+    last = max((b for b in committed if b > upto), default=None)
+    if last is None:
         return upto
+    newer = spark.read.parquet(path).where((F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last))
+    log = newer if base is None else base.withColumn(BATCH_COLUMN, F.lit(upto)).unionByName(newer)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     current = first_per_key(log, keys, [F.col(BATCH_COLUMN).desc()]).select(*keys, *values)
     current.write.mode("overwrite").parquet(versions.version_path(snapshots, SNAPSHOT_PREFIX, last))
