@@ -54,7 +54,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     common = fields.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("uses")).where(F.col("uses") >= min_documents)
     fixed = fields.join(common, ["leaf", "place", "token"]).where(F.col("token") != FIELD)
     templates = fixed.groupBy("leaf", "tokens").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("template"))
-    templates = templates.where(F.size("template") >= constant * F.size("tokens"))
+    # Stored, so that the join below starts from a plain small table and a line that very
+    # many texts have can be split over tasks.
+    templates = stored(templates.where(F.size("template") >= constant * F.size("tokens")), "line-templates")
     lines = shared.join(templates, ["leaf", "tokens"]).select("text_key", "position", F.xxhash64("leaf", "template").alias("template"))
     lines = stored(lines, "template-uses")
     recurring = lines.distinct().groupBy("template").agg(F.count_distinct("text_key").alias("texts"))
@@ -66,7 +68,8 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     kept = F.filter(all_lines, lambda line, i: ~F.array_contains("dropped", i))
     emptied = F.forall(kept, lambda line: F.trim(line) == "")
     n_dropped = F.when(F.col("dropped").isNull() | emptied, 0).otherwise(F.size("dropped")).cast("long")
-    return (keyed.join(drops, "text_key", "left")
+    # A merge join at every size: the table of drops grows with the documents.
+    return (keyed.join(drops.hint("merge"), "text_key", "left")
             .withColumn("n_lines", F.coalesce(F.size(all_lines), F.lit(0)).cast("long"))
             .withColumn("n_lines", F.when(text.isNull(), 0).otherwise(F.col("n_lines")).cast("long"))
             .withColumn("n_dropped", n_dropped)
