@@ -270,8 +270,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     works page by page, without a shuffle.
     """
     spark = pages.sparkSession
-    sample = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES)
-    trees = spark.sparkContext.broadcast(train_blocks(spark, [r.html for r in sample.collect()]))
+    # Pages are chosen by the hash of their text; only hashes are compared for that.
+    keyed = pages.select("html", F.xxhash64("html").alias("key")).where("html is not null")
+    last = keyed.select("key").orderBy("key").limit(SAMPLE_PAGES).agg(F.max("key")).first()[0]
+    sample = keyed.where(F.col("key") <= last).limit(SAMPLE_PAGES).collect() if last is not None else []
+    trees = spark.sparkContext.broadcast(train_blocks(spark, [r.html for r in sample]))
 
     def block(htmls: pa.Array) -> list[pa.Array]:
         found = [Page(h or "") for h in htmls.to_pylist()]

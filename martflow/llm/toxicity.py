@@ -23,11 +23,10 @@ WINDOW_BYTES = 100
 OVERLAP_BYTES = 8
 ORDINARY_BYTES = 30_000
 TOXIC_BYTES = 2_000
-# Training samples: pieces of this many characters, so many for each label at most ...
-PIECE_CHARS = 2_000
+# For each label, at most so many texts and pieces of them are learnt from.
+SAMPLE_TEXTS = 5_000
 SAMPLE_PIECES = 5_000
-# ... and so many scored texts to calibrate on.
-CALIBRATION_TEXTS = 50_000
+PIECE_CHARS = 2_000
 
 _RARE = 15.0
 _VARIED = 0.25
@@ -128,51 +127,53 @@ def _features() -> list[Column]:
             F.least(F.col("saved_most"), F.lit(20.0)), total, size]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a logistic model by Newton steps; the last one is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
     w, penalty = np.zeros(x.shape[1]), np.diag([ridge] * (x.shape[1] - 1) + [1e-3])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (weight * (y - p)) - penalty @ w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
     return w
 
 
-def _sample(rows: DataFrame, order: Column, n: int) -> list:
-    return rows.orderBy(order).limit(n).collect()
-
-
 def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | None = None) -> DataFrame:
     """Probability of being toxic for every whole text.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Only labelled rows that are not
-    ``held_out`` (a condition on doc_id) are learnt from: dictionaries from at most
-    ``SAMPLE_PIECES`` pieces for each label, calibration from at most
-    ``CALIBRATION_TEXTS`` texts, both chosen by a hash.  Adds ``score`` (0 to 1) to the
-    input columns; a null text is scored as an empty one.  Without toxic or ordinary
-    labels every score is the share of toxic ones (0 without labels).
+    ``held_out`` (a condition on doc_id) are learnt from, at most ``SAMPLE_TEXTS`` texts
+    for each label, chosen by a hash.  Adds ``score`` (0 to 1) to the input columns; a null
+    text is scored as an empty one.  Without toxic or ordinary labels every score is the
+    share of toxic ones (0 without labels).  Nothing is stored or shuffled but the sample.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     if held_out is not None:
         labels = labels.where(~held_out)
-    text = F.lower(F.col("text").cast("string"))
+    chosen = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS) for k in (1, 0)]
+    chosen = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most two samples of ids
+    # Calibration counts toxic texts as often as they are labelled, not as often as sampled.
+    totals = dict(labels.groupBy("label").count().collect())
+    known = stored(documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id"), "toxicity-sample")
+
+    text = F.lower("text")
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(text)), F.lit(PIECE_CHARS)))
-    pieces = documents.where("text != ''").join(labels, "doc_id").select("doc_id", "label", text.alias("text"), start.alias("start"))
+    pieces = known.where("text != ''").select("doc_id", "label", text.alias("text"), start.alias("start"))
     pieces = pieces.select("doc_id", "label", "start", F.substring("text", F.col("start"), F.lit(PIECE_CHARS)).alias("piece"))
-    order = F.xxhash64("doc_id", "start")
-    samples = [[r.piece for r in _sample(pieces.where(F.col("label") == k), order, SAMPLE_PIECES)] for k in (1, 0)]
+    samples = [[r.piece for r in pieces.where(F.col("label") == k).orderBy(F.xxhash64("doc_id", "start")).limit(SAMPLE_PIECES).collect()]
+               for k in (1, 0)]
     toxic, ordinary = train_dictionaries(*samples)
 
-    scored = stored(window_savings(documents, toxic, ordinary), "window-savings")
     features = _features()
-    known = scored.join(labels, "doc_id").select("label", *(f.alias(f"f{i}") for i, f in enumerate(features)), "doc_id")
-    rows = np.array([r[:-1] for r in _sample(known, F.xxhash64("doc_id"), CALIBRATION_TEXTS)], np.float64)
-    if not len(rows) or len(set(rows[:, 0])) < 2:
+    rows = window_savings(known, toxic, ordinary).select("label", *(f.alias(f"f{i}") for i, f in enumerate(features)))
+    rows = np.array(rows.limit(4 * SAMPLE_TEXTS).collect(), np.float64).reshape(-1, 1 + len(features))
+    if len(set(rows[:, 0])) < 2:
         score = F.lit(float(rows[:, 0].mean()) if len(rows) else 0.0)
     else:
-        *weights, constant = _fit(rows[:, 1:], rows[:, 0]).tolist()
+        share = {k: totals[int(k)] / (rows[:, 0] == k).sum() for k in (0.0, 1.0)}
+        *weights, constant = _fit(rows[:, 1:], rows[:, 0], np.where(rows[:, 0] == 1, share[1.0], share[0.0])).tolist()
         score = 1 / (1 + F.exp(-sum((w * f for w, f in zip(weights, features)), F.lit(constant))))
-    return scored.withColumn("score", score).drop("saved_mean", "saved_top", "saved_most", "n_windows")
+    scored = window_savings(documents, toxic, ordinary).withColumn("score", score)
+    return scored.drop("saved_mean", "saved_top", "saved_most", "n_windows")
