@@ -31,7 +31,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     Equal texts count once, so copies of one document make none of its lines
     boilerplate.  A text made of recurring lines only is left whole: it is for a
     document-level operator to judge.  Returns all input columns with the new ``text``,
-    and ``n_lines`` and ``n_dropped``; a null text stays null and has no lines.
+    but any named ``text_key`` or ``dropped``, and ``n_lines`` and ``n_dropped``; a null text stays null and has no lines.
 
     The steps move hashes and counts, not texts: only lines in leaves that enough
     documents share are looked at token by token.

@@ -222,7 +222,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that starts anywhere else too.
 
     Works on the UTF-8 bytes of whole texts; strings never cross texts, may overlap, and
-    are judged on the input.  Keeps all input columns and adds ``n_bytes``, ``n_removed``,
+    are judged on the input.  Keeps all input columns but any named
+    ``text_key`` or ``spans``, and adds ``n_bytes``, ``n_removed``,
     ``removed`` (array of start and end offsets, maximal runs) and ``kept_bytes``
     (binary: a cut may split a character).  A null text is taken as empty.  Repeated rows
     repeat each other's text.
