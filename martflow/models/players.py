@@ -72,52 +72,38 @@ def weekly_sessions(player_sessions: DataFrame) -> DataFrame:
 
 
 def player_spend_forecast(game_purchases: DataFrame, player_sessions: DataFrame, horizon_weeks: int = 4,
-                          history_weeks: int = 12, smoothing: float = 0.3, trend_weight: float = 0.0,
-                          until=None) -> DataFrame:
+                          smoothing: float = 0.3, until=None) -> DataFrame:
     """Spend forecast per player for each of the next ``horizon_weeks`` weeks.
 
-    ``until`` (a week start) ignores later weeks, for backtests.  Over the last
-    ``history_weeks`` weeks up to the latest active one (zero-filled), the forecast
-    blends an exponentially weighted mean of weekly spend with the player's spend
-    per session times the weighted mean of weekly sessions, and can add a damped
-    least-squares trend of weekly spend (``trend_weight``; off by default, as it
-    raised the backtest error).  Everything is built-in aggregates over a
-    per-player week grid, so the work is distributed by player.
+    ``until`` (a week start) ignores later weeks, for backtests.  Every week since the
+    first active one counts, ``1 - smoothing`` times as much as the next; weeks without
+    activity count as zero.  The forecast blends the weighted mean of weekly spend with
+    the player's spend per session times the weighted mean of weekly sessions.  Weeks are
+    summed per player directly: a week without activity adds nothing to a sum.
     """
-    spend = weekly_spend(game_purchases)
-    sessions = weekly_sessions(player_sessions)
-    activity = spend.join(sessions, ["player_id", "week_start"], "full_outer")
+    nothing = F.lit(0.0)
+    activity = (weekly_spend(game_purchases).withColumn("sessions", nothing)
+                .unionByName(weekly_sessions(player_sessions).withColumn("spend", nothing)
+                             .withColumn("sessions", F.col("sessions").cast("double"))))
     if until is not None:
         activity = activity.where(F.col("week_start") <= F.lit(until))
-    # The latest week with any activity; a single scalar from one global aggregate.
-    last = activity.agg(F.max("week_start")).first()[0]
+    # First and last week with any activity: two dates from one global aggregate.
+    first, last = activity.agg(F.min("week_start"), F.max("week_start")).first()
     if last is None:
         return activity.select("player_id", F.col("week_start"), F.lit(0).alias("weeks_ahead"),
                                F.lit(0.0).alias("forecast_spend")).limit(0)
     last_week = F.lit(last)
-    # One row per player and week of the history window, zero-filled.
-    players = activity.select("player_id").distinct()
-    weeks = F.sequence(F.date_sub(last_week, 7 * (history_weeks - 1)), last_week, F.expr("INTERVAL 7 DAYS"))
-    grid = players.select("player_id", F.explode(weeks).alias("week_start"))
-    filled = (grid.join(activity, ["player_id", "week_start"], "left")
-              .select("player_id", "week_start", F.coalesce("spend", F.lit(0.0)).alias("spend"),
-                      F.coalesce("sessions", F.lit(0)).cast("double").alias("sessions")))
-    age = (F.datediff(last_week, F.col("week_start")) / 7).cast("double")
-    weighted = filled.withColumn("age", age).withColumn("w", F.pow(F.lit(1 - smoothing), F.col("age")))
-    per_player = (weighted.groupBy("player_id")
-                  .agg((F.sum(F.col("w") * F.col("spend")) / F.sum("w")).alias("ewma_spend"),
-                       (F.sum(F.col("w") * F.col("sessions")) / F.sum("w")).alias("ewma_sessions"),
-                       (F.sum("spend") / F.greatest(F.sum("sessions"), F.lit(1.0))).alias("spend_per_session"),
-                       F.regr_slope("spend", -F.col("age")).alias("trend")))
-    base = 0.5 * F.col("ewma_spend") + 0.5 * F.col("spend_per_session") * F.col("ewma_sessions")
+    total = sum((1 - smoothing) ** age for age in range((last - first).days // 7 + 1))
+    weight = F.pow(F.lit(1 - smoothing), F.datediff(last_week, F.col("week_start")) / 7)
+    per_player = (activity.groupBy("player_id")
+                  .agg((F.sum(weight * F.col("spend")) / total).alias("recent_spend"),
+                       (F.sum(weight * F.col("sessions")) / total).alias("recent_sessions"),
+                       (F.sum("spend") / F.greatest(F.sum("sessions"), F.lit(1.0))).alias("spend_per_session")))
+    forecast = 0.5 * F.col("recent_spend") + 0.5 * F.col("spend_per_session") * F.col("recent_sessions")
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("weeks_ahead")
-    return (per_player.select("player_id", last_week.alias("last_week"), base.alias("base"),
-                              F.coalesce("trend", F.lit(0.0)).alias("trend"), ahead)
-            .select("player_id",
-                    F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_start"),
-                    "weeks_ahead",
-                    F.greatest(F.lit(0.0), F.col("base") + trend_weight * F.col("trend") * F.col("weeks_ahead"))
-                    .alias("forecast_spend")))
+    return (per_player.select("player_id", forecast.alias("forecast"), ahead)
+            .select("player_id", F.date_add(last_week, F.col("weeks_ahead") * 7).alias("week_start"), "weeks_ahead",
+                    F.greatest(nothing, F.col("forecast")).alias("forecast_spend")))
 
 
 def backtest_spend_forecast(game_purchases: DataFrame, player_sessions: DataFrame, horizon_weeks: int = 4,

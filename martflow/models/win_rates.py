@@ -16,11 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lower bound of the prior strength, in matches, so a perfectly even spread of rates
-# does not give an infinitely strong prior or a negative one.
-MIN_STRENGTH = 1.0
-MAX_STRENGTH = 1e6
-
 
 def group_outcomes(character_sessions: DataFrame) -> DataFrame:
     """Per (character, season): all sessions, and matches and wins of the rated ones."""
@@ -33,30 +28,36 @@ def group_outcomes(character_sessions: DataFrame) -> DataFrame:
 
 
 def prior(groups: DataFrame) -> tuple[float, float]:
-    """(mean, strength) of the beta prior by the method of moments."""
+    """(mean, strength) of the beta prior by the method of moments.
+
+    The strength is infinite when the groups differ no more than chance explains, and
+    zero when one group or none is known.
+    """
     g = groups.where(F.col("matches") > 0).withColumn("rate", F.col("wins") / F.col("matches"))
     row = g.agg((F.sum("wins") / F.sum("matches")).alias("m"),
                 F.var_samp("rate").alias("v"),
                 F.avg(1.0 / F.col("matches")).alias("inv_m")).first()
     m, v, inv_m = row["m"], row["v"], row["inv_m"]
     if m is None:
-        return 0.0, MIN_STRENGTH
+        return 0.0, 0.0
     if v is None:
-        return float(m), MIN_STRENGTH
+        return float(m), 0.0
     binomial = m * (1 - m) * inv_m  # spread expected from finite matches alone
     between = v - binomial
     if between <= 0:
-        return float(m), MAX_STRENGTH
-    strength = m * (1 - m) / between - 1
-    return float(m), float(min(max(strength, MIN_STRENGTH), MAX_STRENGTH))
+        return float(m), float("inf")
+    return float(m), max(0.0, float(m * (1 - m) / between - 1))
 
 
 def character_win_rate_model(character_sessions: DataFrame) -> DataFrame:
     """(character_name, season, n_sessions, matches, observed_win_rate, expected_win_rate, prior_mean, prior_strength)."""
     groups = group_outcomes(character_sessions)
     m, k = prior(groups)
+    # Without a spread between groups every group has the mean, however many matches it has.
+    expected = F.lit(m) if k == float("inf") else F.coalesce(
+        (F.col("wins") + F.lit(k * m)) / F.nullif(F.col("matches") + F.lit(k), F.lit(0.0)), F.lit(m))
     return groups.select(
         "character_name", "season", "n_sessions", F.col("matches").cast("bigint").alias("matches"),
         F.when(F.col("matches") > 0, F.col("wins") / F.col("matches")).alias("observed_win_rate"),
-        ((F.col("wins") + F.lit(k * m)) / (F.col("matches") + F.lit(k))).alias("expected_win_rate"),
+        expected.alias("expected_win_rate"),
         F.lit(m).alias("prior_mean"), F.lit(k).alias("prior_strength"))

@@ -103,10 +103,10 @@ def scan_tbl(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFr
                 .where("_ok").drop("_ok"))
     cols = [F.col("f")[i].cast(t).alias(name) if t != "string" else F.col("f")[i].alias(name)
             for i, (name, t) in enumerate(TBL_CUSTOMER_FIELDS)]
-    checked = f.withColumn(
-        "f", F.when(F.size("f") == n + 1, F.col("f"))
-        .otherwise(F.raise_error(F.concat(F.lit("malformed pipe line: "), F.col("line")))))
-    return checked.select(*cols)
+    # A filter, so that a count or a read of one column checks every line too.
+    good = F.when(F.size("f") == n + 1, True).otherwise(
+        F.raise_error(F.concat(F.lit("malformed pipe line: "), F.col("line"))).cast("boolean"))
+    return f.where(good).select(*cols)
 
 
 def scan_mixed_records(spark: SparkSession, folder: str, marker: str = "Customer#") -> DataFrame:
@@ -126,14 +126,20 @@ def scan_mixed_records(spark: SparkSession, folder: str, marker: str = "Customer
 def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
     """Headerless character session CSV read by position.
 
-    With ``on_error='fail'`` a line with too few fields or a non-numeric value fails
-    the read, so nothing is dropped silently; ``'drop'`` leaves such lines out.
+    With ``on_error='fail'`` a line that is blank, has too few fields or a non-numeric
+    value fails the read, so nothing is dropped silently; ``'drop'`` leaves such lines
+    out.  Every line is checked whole, whatever columns are read later.
     """
-    mode = "FAILFAST" if _on_error(on_error) == "fail" else "DROPMALFORMED"
-    return (spark.read.option("recursiveFileLookup", "true")
-            .csv(folder, schema=CHARACTER_SESSION_SCHEMA, header=False, sep=",", quote='"', escape='"',
-                 nullValue=NO_NULL_MARKER, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                 mode=mode))
+    fail = _on_error(on_error) == "fail"
+    schema = T.StructType([*CHARACTER_SESSION_SCHEMA, T.StructField("_malformed", T.StringType())])
+    options = {"sep": ",", "quote": '"', "escape": '"', "nullValue": NO_NULL_MARKER, "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_malformed", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    rows = lines.select("value", F.from_csv("value", schema.simpleString()[7:-1].replace(":", " "), options).alias("row"))
+    good = (F.trim("value") != "") & F.col("row").isNotNull() & F.col("row._malformed").isNull()
+    if fail:
+        good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("malformed datamart line: "), F.col("value"))).cast("boolean"))
+    return rows.where(good).select(*(F.col(f"row.{f.name}") for f in CHARACTER_SESSION_SCHEMA))
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:

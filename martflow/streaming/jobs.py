@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from martflow.operators import games
 from martflow.operators.words import clean_words
@@ -63,10 +64,9 @@ def purchase_ingest_writer(spark: SparkSession, target: str, daily_changes: str
     Within a micro-batch the earliest-received copy of each purchase is kept; the
     stream arrives in delivery order, so that is the purchase's first delivery.
     Copies written by earlier batches are found by a semi-join of the table with the
-    batch's ids and removed.  The table is partitioned by batch id and purchase date;
-    copies share their purchase time, so the lookup reads only the date partitions
-    present in the batch, two columns of them, and the batch side (small) is what
-    gets broadcast or shuffled.  Files are sized by a rebalance of the batch on the
+    batch's ids and removed, whatever date they carry; the lookup reads the id column of
+    files whose ids overlap with the batch's.  The table is partitioned by batch id and
+    purchase date.  Files are sized by a rebalance of the batch on the
     purchase date, so adaptive execution splits a large day and merges small ones.  A batch replayed after a failure ignores
     its own earlier output and overwrites its own partition, so the sink is
     exactly-once.
@@ -81,14 +81,13 @@ def purchase_ingest_writer(spark: SparkSession, target: str, daily_changes: str
         new = first
         try:
             if path_exists(spark, target):
-                # Dates present in the batch: a handful of values, read to prune partitions.
-                days = [r[0] for r in first.select("purchase_date").distinct().collect()]
-                keys = ["purchase_date", "purchase_id"]
-                seen = (spark.read.parquet(target)
-                        .where(F.col("purchase_date").isin(days) & (F.col(BATCH) != batch_id))
-                        .select(*keys)
-                        .join(first.select(*keys), keys, "left_semi"))
-                new = first.join(seen, keys, "left_anti")
+                # The schema is declared: a stop within the first batch leaves a table without files.
+                low, high = first.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+                schema = StructType([*first.schema, StructField(BATCH, LongType())])
+                seen = (spark.read.schema(schema).parquet(target)
+                        .where(F.col("purchase_id").between(low, high) & (F.col(BATCH) != batch_id))
+                        .select("purchase_id").join(first.select("purchase_id"), "purchase_id", "left_semi"))
+                new = first.join(seen, "purchase_id", "left_anti")
             new = new.persist()
             (new.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date")
              .parquet(f"{target}/{BATCH}={batch_id}"))

@@ -202,6 +202,23 @@ def test_datamart_reader_fails_on_malformed_line(spark, scratch_dir):
         delimited.scan_datamart_csv(spark, os.path.join(scratch_dir, "dm")).collect()
 
 
+@pytest.mark.parametrize("line", ["3,short,S2", "", "4,x,S3,high"])
+def test_datamart_reader_checks_lines_whatever_is_read(spark, scratch_dir, line):
+    with open(os.path.join(scratch_dir, "x.csv"), "w") as f:
+        f.write(f"1,korvo,S1,0.5\n{line}\n2,korvo,S1,\n")
+    rows = delimited.scan_datamart_csv(spark, scratch_dir)
+    for read in (rows.count, rows.select("season").collect, rows.collect, rows.groupBy("season").count().collect):
+        with pytest.raises(Exception, match="malformed"):
+            read()
+
+
+def test_pipe_reader_count_fails_on_a_short_line(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "c.tbl"), "w") as f:
+        f.write("7|Customer#7|a|3|p|-1.50|RETAIL|c|\n9|Customer#9|a|3|\n")
+    with pytest.raises(Exception, match="malformed"):
+        delimited.scan_tbl(spark, scratch_dir).count()
+
+
 def test_strict_readers_can_drop_instead_of_failing(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "dm"))
     with open(os.path.join(scratch_dir, "dm", "x.csv"), "w") as f:

@@ -93,3 +93,9 @@ def test_segments_separate_players(spark, small_dir):
     silhouette = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(
         scaled.withColumn("segment", F.col("segment").cast("double")))
     assert silhouette > 0.2
+
+
+def test_groups_without_spread_get_the_overall_rate_whatever_their_size(spark):
+    rows = [("a", "S1", 0.5, 100), ("b", "S1", 0.5, 100), ("c", "S1", 0.5, 100_000_000)]
+    got = win_rates.character_win_rate_model(spark.createDataFrame(rows, "character_name string, season string, win_rate double, n_matches int"))
+    assert {r.expected_win_rate for r in got.collect()} == {0.5}

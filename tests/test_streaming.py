@@ -157,3 +157,17 @@ def test_merge_from_loaded_texts_equals_merge_from_the_feed(spark, small_dir, sc
     direct = feed_load.upsert_order_lines(spark, os.path.join(scratch_dir, "b"),
                                           feed.accepted_texts(feed.checked_lines(fd)), initial=ol)
     assert _rows(merged) == _rows(direct)
+
+
+def test_purchase_ingest_survives_a_stop_in_its_first_batch_and_reused_ids(spark, odd_dir, scratch_dir):
+    # One delivery per received day; in these rows some ids come again with another purchase date.
+    purchases = read_table(spark, odd_dir, "game_purchases")
+    target = os.path.join(scratch_dir, "table")
+    os.makedirs(os.path.join(target, "_temporary", "0"))  # what a stop within the first batch leaves
+    write = sjobs.purchase_ingest_writer(spark, target)
+    day = F.dayofyear("received_ts") % 4
+    for batch in range(4):
+        write(purchases.where(day == batch), batch)
+    write(purchases.where(day == 3), 3)  # replayed after a stop
+    rows = sjobs.read_ingested_purchases(spark, target)
+    assert rows.count() == purchases.select("purchase_id").distinct().count() == rows.select("purchase_id").distinct().count()
