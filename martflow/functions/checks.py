@@ -7,7 +7,9 @@ empty text and null are all rejected.  Dates use the ``M/d/yy`` layout and must
 name a real calendar day; the two-digit year means 2000 + yy.
 
 Every helper returns a typed Column that is null when the input is invalid, so the
-checks run inside whole-stage code generation with no Python in the hot path.
+checks run inside whole-stage code generation with no Python in the hot path.  A valid
+number that is too large for its type is no invalid input: under ANSI mode, which is
+Spark's default, it makes the job fail instead of vanishing.
 """
 
 from __future__ import annotations
@@ -30,15 +32,18 @@ def _col(c: Column | str) -> Column:
 
 
 def decimal_value(c: Column | str, data_type: str = MONEY) -> Column:
-    """The decimal held by a text field, or null when it is not a plain decimal."""
+    """The decimal held by a text field, or null when it is not a plain decimal.
+
+    Digits beyond the scale of ``data_type`` are rounded.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(data_type))
+    return F.when(t.rlike(DECIMAL_TEXT), t.cast(data_type))
 
 
-def integer_value(c: Column | str, data_type: str = "int") -> Column:
+def integer_value(c: Column | str, data_type: str = "bigint") -> Column:
     """The integer held by a text field (spaces trimmed), or null when it is not one."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(data_type))
+    return F.when(t.rlike(INTEGER_TEXT), t.cast(data_type))
 
 
 def row_id_value(c: Column | str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.checks import decimal_value, integer_value
 from martflow.operators.retail import dedupe_order_lines
+from martflow.session import fresh_dir
 
 CATEGORICAL = ["category", "sub_category", "ship_mode", "segment", "region"]
 NUMERIC = ["discount", "quantity"]
@@ -26,7 +27,8 @@ NUMERIC = ["discount", "quantity"]
 
 def usable_lines(order_lines: DataFrame) -> DataFrame:
     """One row per row_id with valid profit, discount and quantity, and the loss label."""
-    typed = dedupe_order_lines(order_lines).select(
+    used = order_lines.select("row_id", *CATEGORICAL, *NUMERIC, "profit")
+    typed = dedupe_order_lines(used).select(
         "row_id", *CATEGORICAL,
         decimal_value("discount").cast("double").alias("discount"),
         integer_value("quantity").cast("double").alias("quantity"),
@@ -41,13 +43,13 @@ def holdout(row_id: str = "row_id", folds: int = 5) -> F.Column:
 
 
 def _pipeline(max_iter: int, max_depth: int, seed: int) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                         seed=seed)
-    return Pipeline(stages=[*idx, enc, vec, gbt])
+    return Pipeline(stages=[idx, enc, vec, gbt])
 
 
 def _labelled(lines: DataFrame) -> DataFrame:
@@ -72,7 +74,13 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def loss_line_classifier(order_lines: DataFrame) -> DataFrame:
-    """Train on lines whose row_id is not divisible by 5 and score the held-out ones."""
-    lines = usable_lines(order_lines)
+    """Train on lines whose row_id is not divisible by 5 and score the held-out ones.
+
+    The prepared lines are written once to the shared folder, since training reads them
+    many times.
+    """
+    path = fresh_dir(order_lines.sparkSession, "loss-lines")
+    usable_lines(order_lines).write.parquet(path)
+    lines = order_lines.sparkSession.read.parquet(path)
     model = train(lines.where(~holdout()))
     return score(model, lines.where(holdout()))

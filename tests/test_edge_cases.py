@@ -270,3 +270,14 @@ def test_csv_reader_keeps_drops_or_fails_malformed_lines(spark, scratch_dir):
     assert [r.row_id for r in delimited.scan_csv(spark, folder, on_error="drop").collect()] == [1]
     with pytest.raises(Exception):
         delimited.scan_csv(spark, folder, on_error="fail").collect()
+
+
+def test_large_valid_numbers_count_or_fail_but_never_vanish(spark):
+    schema = "row_id long, customer_id string, order_id string, product_id string, quantity string, profit string"
+    rows = [(1, "c", "o", "p", " 3000000000 ", "1.5"), (2, "c", "o", "q", "2", "n/a")]
+    lines = spark.createDataFrame(rows, schema)
+    assert retail.order_basket_stats(lines).collect() == [("o", 2, 3000000002)]
+    assert quality.filter_valid_numbers(lines).collect() == [(1, "c", Decimal("1.5000"))]
+    too_large = spark.createDataFrame([(3, "c", "o", "p", "1", "123456789012345.5")], schema)
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        quality.filter_valid_numbers(too_large).collect()

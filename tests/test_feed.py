@@ -165,3 +165,17 @@ def test_export_files_read_back_with_line_numbers(spark, small_dir, scratch_dir)
     finally:
         spark.conf.set(key, before)
     assert got == rows
+
+
+def test_merge_sorts_only_the_feed_where_the_table_has_no_repeats(spark):
+    fields = feed.ORDER_LINE_FIELDS
+    schema = "row_id long, " + ", ".join(f"{name} string" for name in fields[1:])
+    text = ["x"] * (len(fields) - 1)
+    table = spark.createDataFrame([(1, *text), (2, *text), (None, *text)], schema)
+    newer = spark.createDataFrame([("a", 1, 2, *["old"] * len(text)), ("b", 1, 2, *["new"] * len(text)),
+                                   ("b", 2, 3, *["new"] * len(text))], "file_name string, line_no int, " + schema)
+    merged = feed.merge_order_lines(table, newer, repeats=False)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert {(r.row_id, r.profit) for r in merged.collect()} == {(None, "x"), (1, "x"), (2, "new"), (3, "new")}
+    repeated = feed.merge_order_lines(table.union(table), newer)
+    assert sorted(map(str, repeated.collect())) == sorted(map(str, merged.collect()))
