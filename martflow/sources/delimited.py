@@ -24,6 +24,19 @@ TBL_CUSTOMER_FIELDS = [
     ("phone", "string"), ("balance", "decimal(12,2)"), ("segment", "string"), ("comment", "string"),
 ]
 
+# Order master in the pipe layout.
+TBL_ORDER_FIELDS = [
+    ("order_key", "bigint"), ("customer_key", "bigint"), ("status", "string"), ("total_price", "decimal(12,2)"),
+    ("order_date", "date"), ("priority", "string"), ("clerk", "string"), ("ship_priority", "int"), ("comment", "string"),
+]
+
+PURCHASE_SCHEMA = T.StructType([
+    T.StructField("purchase_date", T.DateType()),
+    T.StructField("player_id", T.StringType()),
+    T.StructField("purchase_type", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 4)),
+])
+
 CHARACTER_SESSION_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("character_name", T.StringType()),
@@ -83,30 +96,27 @@ def _on_error(on_error: str) -> str:
     return on_error
 
 
-def scan_tbl(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
-    """Pipe-separated customer master files: no header, trailing pipe, spaces kept, typed strictly.
+def scan_tbl(spark: SparkSession, folder: str, on_error: str = "fail",
+             fields: list[tuple[str, str]] = TBL_CUSTOMER_FIELDS) -> DataFrame:
+    """Pipe-separated master files: no header, trailing pipe, spaces kept, typed strictly.
 
-    With ``on_error='fail'`` a line with the wrong number of fields or a field that
-    does not fit its type fails the read; with ``'drop'`` such lines are left out.
+    ``fields`` gives names and types in file order; the default is the customer master,
+    ``TBL_ORDER_FIELDS`` the order master.  With ``on_error='fail'`` a line with the wrong
+    number of fields or a field that does not fit its type fails the read; with
+    ``'drop'`` such lines are left out.  Every line is checked whole, whatever columns
+    are read later.
     """
     f = _pipe_fields(spark, folder)
-    n = len(TBL_CUSTOMER_FIELDS)
-    if _on_error(on_error) == "drop":
-        typed = [F.col("f")[i].try_cast(t) if t != "string" else F.col("f")[i]
-                 for i, (_, t) in enumerate(TBL_CUSTOMER_FIELDS)]
-        ok = F.size("f") == n + 1
-        for (name, t), v in zip(TBL_CUSTOMER_FIELDS, typed):
-            if t != "string":
-                ok = ok & v.isNotNull()
-        return (f.where(F.size("f") == n + 1)
-                .select(*[v.alias(name) for (name, _), v in zip(TBL_CUSTOMER_FIELDS, typed)], ok.alias("_ok"))
-                .where("_ok").drop("_ok"))
-    cols = [F.col("f")[i].cast(t).alias(name) if t != "string" else F.col("f")[i].alias(name)
-            for i, (name, t) in enumerate(TBL_CUSTOMER_FIELDS)]
-    # A filter, so that a count or a read of one column checks every line too.
-    good = F.when(F.size("f") == n + 1, True).otherwise(
-        F.raise_error(F.concat(F.lit("malformed pipe line: "), F.col("line"))).cast("boolean"))
-    return f.where(good).select(*cols)
+    typed = {name: F.get("f", F.lit(i)) if t == "string" else F.get("f", F.lit(i)).try_cast(t)
+             for i, (name, t) in enumerate(fields)}
+    good = F.size("f") == len(fields) + 1
+    for name, t in fields:
+        if t != "string":
+            good = good & typed[name].isNotNull()
+    if _on_error(on_error) == "fail":
+        good = F.when(good, True).otherwise(
+            F.raise_error(F.concat(F.lit("malformed pipe line: "), F.col("line"))).cast("boolean"))
+    return f.where(good).select(*(value.alias(name) for name, value in typed.items()))
 
 
 def scan_mixed_records(spark: SparkSession, folder: str, marker: str = "Customer#") -> DataFrame:
@@ -123,15 +133,17 @@ def scan_mixed_records(spark: SparkSession, folder: str, marker: str = "Customer
         F.when(is_customer, F.get(F.col("f"), 1)).otherwise(F.get(F.col("f"), 8)).alias("label"))
 
 
-def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail") -> DataFrame:
-    """Headerless character session CSV read by position.
+def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail",
+                      columns: T.StructType = CHARACTER_SESSION_SCHEMA) -> DataFrame:
+    """Headerless datamart CSV read by position as ``columns``.
 
-    With ``on_error='fail'`` a line that is blank, has too few fields or a non-numeric
-    value fails the read, so nothing is dropped silently; ``'drop'`` leaves such lines
+    The default layout is that of character sessions; ``PURCHASE_SCHEMA`` reads purchases.
+    With ``on_error='fail'`` a line that is blank, has too few fields or an invalid
+    number or date fails the read, so nothing is dropped silently; ``'drop'`` leaves such lines
     out.  Every line is checked whole, whatever columns are read later.
     """
     fail = _on_error(on_error) == "fail"
-    schema = T.StructType([*CHARACTER_SESSION_SCHEMA, T.StructField("_malformed", T.StringType())])
+    schema = T.StructType([*columns, T.StructField("_malformed", T.StringType())])
     options = {"sep": ",", "quote": '"', "escape": '"', "nullValue": NO_NULL_MARKER, "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_malformed", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
@@ -139,7 +151,7 @@ def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail")
     good = (F.trim("value") != "") & F.col("row").isNotNull() & F.col("row._malformed").isNull()
     if fail:
         good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("malformed datamart line: "), F.col("value"))).cast("boolean"))
-    return rows.where(good).select(*(F.col(f"row.{f.name}") for f in CHARACTER_SESSION_SCHEMA))
+    return rows.where(good).select(*(F.col(f"row.{f.name}") for f in columns))
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:

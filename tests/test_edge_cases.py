@@ -281,3 +281,21 @@ def test_large_valid_numbers_count_or_fail_but_never_vanish(spark):
     too_large = spark.createDataFrame([(3, "c", "o", "p", "1", "123456789012345.5")], schema)
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         quality.filter_valid_numbers(too_large).collect()
+
+
+def test_master_and_purchase_files_fail_on_a_bad_field_even_when_counted(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a.tbl").write_text('1|7|O|10.50|2022-03-04|HIGH|c1|0| says "hi" |\n2|7|O|x|2022-03-04|LOW|c1|0||\n')
+    read = {"folder": str(tmp_path / "orders"), "fields": delimited.TBL_ORDER_FIELDS}
+    assert delimited.scan_tbl(spark, on_error="drop", **read).collect() == [
+        (1, 7, "O", Decimal("10.50"), dt.date(2022, 3, 4), "HIGH", "c1", 0, ' says "hi" ')]
+    with pytest.raises(Exception, match="malformed pipe line"):
+        delimited.scan_tbl(spark, **read).count()
+    (tmp_path / "purchases").mkdir()
+    (tmp_path / "purchases" / "a.csv").write_text('2022-03-04,"a,b"," Gold ",1.5\n2022-03-04,p,"",\n2022-13-04,p,x,1\n')
+    read = {"folder": str(tmp_path / "purchases"), "columns": delimited.PURCHASE_SCHEMA}
+    day = dt.date(2022, 3, 4)
+    assert delimited.scan_datamart_csv(spark, on_error="drop", **read).collect() == [
+        (day, "a,b", " Gold ", Decimal("1.5000")), (day, "p", "", None)]
+    with pytest.raises(Exception, match="malformed datamart line"):
+        delimited.scan_datamart_csv(spark, **read).count()
