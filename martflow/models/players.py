@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.games import unique_purchases, unique_sessions, utc_date
+from martflow.session import fresh_dir
 
 SEGMENT_FEATURES = ["n_purchases", "avg_minutes", "avg_games"]
 
@@ -40,9 +41,12 @@ def player_segments_kmeans(game_purchases: DataFrame, player_sessions: DataFrame
     """Cluster players on standardised purchases, mean session minutes and games per session.
 
     Returns (player_id, segment, the three features); segments are numbered by
-    ascending mean purchases so that numbering is stable across runs.
+    ascending mean purchases so that numbering is stable across runs.  The features are
+    written once to the shared folder, since scaling, clustering and scoring all read them.
     """
-    features = player_features(game_purchases, player_sessions)
+    path = fresh_dir(game_purchases.sparkSession, "player-features")
+    player_features(game_purchases, player_sessions).write.parquet(path)
+    features = game_purchases.sparkSession.read.parquet(path)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
