@@ -22,12 +22,12 @@ def tokens_of(line: Column) -> Column:
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3,
-                         min_tokens: int = 3, max_tokens: int = 40, constant: float = 0.5) -> DataFrame:
+                         min_tokens: int = 3, constant: float = 0.5) -> DataFrame:
     """Remove lines whose template at least ``min_documents`` different texts use.
 
     ``depth`` leading tokens and the token count choose the leaf.  Only lines of
-    ``min_tokens`` to ``max_tokens`` tokens count as template lines (longer ones are
-    prose), and at least the share ``constant`` of a template's tokens must be fixed.
+    ``min_tokens`` tokens or more count as template lines, however long they are, and at
+    least the share ``constant`` of a template's tokens must be fixed.
     Equal texts count once, so copies of one document make none of its lines
     boilerplate.  A text made of recurring lines only is left whole: it is for a
     document-level operator to judge.  Returns all input columns with the new ``text``,
@@ -40,7 +40,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     text = F.col("text").cast("string")
     keyed = documents.withColumn("text_key", F.xxhash64(text))
     lines = keyed.select("text_key", F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    lines = lines.where(F.size(F.split("line", " ")).between(min_tokens, max_tokens))
+    lines = lines.where(F.size(F.split("line", " ")) >= min_tokens)
     lines = lines.select("text_key", "position", tokens_of(F.col("line")).alias("tokens"))
     lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
 

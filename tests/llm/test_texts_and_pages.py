@@ -66,7 +66,7 @@ def test_language_falls_back_on_host_and_markup(spark):
 def test_urls(spark):
     pages = [(1, "https://A.Net/x?y"), (2, "http://example.net/en/1#t"), (3, "http://x.org/fr/"), (4, None), (5, "nothing"),
              (6, "http://bad.com/a"), (7, "http://net"), (8, "http://xnet/en/")] + [(k, "http://bad.com/b") for k in range(10, 60)]
-    pages += [(k, f"http://good{k % 3}.com/") for k in range(60, 160)]
+    pages += [(k, f"http://good{k % 3}.com/") for k in range(60, 160)] + [(200, "http://new.bad.com/"), (201, "http://new.good1.com/")]
     labels = [(k, int(k < 60)) for k in range(10, 160)] + [(10, None)]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(
         spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(labels, "page_id long, bad int"),
@@ -74,15 +74,25 @@ def test_urls(spark):
     assert got[1] == ("a.net", "/x", "net/", "block") and got[2] == ("example.net", "/en/1", "example.net/en/", "allow")
     assert got[3][2:] == ("org/fr/", "allow") and got[4] == got[5] == ("", "", None, "allow")
     assert got[6] == ("bad.com", "/a", None, "block") and got[7][2] is None and got[8][2] is None and got[60][3] == "allow"
+    assert got[200][3] == "block" and got[201][3] == "allow"
+
+
+def test_urls_without_labels(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/"), (None, None)], "page_id long, url string")
+    rows = judge_urls(pages, spark.createDataFrame([], "page_id long, bad int")).collect()
+    assert len(rows) == 2 and all(r.verdict == "allow" for r in rows)
 
 
 def test_recurring_lines(spark):
     own = lambda k: " ".join("abcdefghijklmnopqrst"[(k + j * j) % 20] * 3 for j in range(7))
+    terms = "these terms hold " + " ".join(f"clause{'abcdefgh'[j % 8] * (j // 8 + 1)}" for j in range(60))
     rows = [(k, f"{own(k)}\nPage {k} of 99 printed by us") for k in range(20)]
     rows += [(20, None), (21, ""), (22, "Page 5 of 99 printed by us"), (23, "a clean line of prose\nand another one")]
+    rows += [(k, f"{own(k - 30)} {own(k - 29)}\n{terms}") for k in range(30, 45)]
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_recurring_lines(
         spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, dropped int")).collect()}
     assert all("printed" not in got[k][0] and got[k][1:] == (2, 1) for k in range(1, 20))
+    assert all("clause" not in got[k][0] and got[k][1:] == (2, 1) for k in range(30, 45))
     assert got[20] == (None, 0, 0) and got[22] == (rows[22][1], 1, 0) and got[23] == (rows[23][1], 2, 0)
 
 
