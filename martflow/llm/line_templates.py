@@ -46,18 +46,23 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
 
     leaves = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
     leaves = stored(leaves.select("leaf"), "template-leaves")
-    shared = stored(lines.join(leaves, "leaf"), "template-lines")
+    lines = lines.join(leaves, "leaf").withColumn("line", F.xxhash64("leaf", "tokens"))
+    shared = stored(lines, "template-lines")
 
-    # Equal lines are counted once with the number of texts that have them.
-    whole = shared.groupBy("leaf", "tokens").agg(F.count_distinct("text_key").alias("texts"))
-    fields = whole.select("leaf", "tokens", "texts", F.posexplode("tokens").alias("place", "token"))
-    common = fields.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("uses")).where(F.col("uses") >= min_documents)
-    fixed = fields.join(common, ["leaf", "place", "token"]).where(F.col("token") != FIELD)
-    templates = fixed.groupBy("leaf", "tokens").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("template"))
+    # Different lines are looked at once, with the number of texts that have them.  Lines and
+    # their tokens move as hashes: a long line has many tokens.
+    texts = shared.select("line", "text_key").distinct().groupBy("line").agg(F.count("*").alias("texts"))
+    whole = shared.select("line", "leaf", "tokens").dropDuplicates(["line"]).join(texts, "line")
+    fields = whole.select("line", "leaf", "texts", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+    fields = fields.where(F.col("token") != FIELD).withColumn("field", F.xxhash64("leaf", "place", "token"))
+    common = fields.groupBy("field").agg(F.sum("texts").alias("uses")).where(F.col("uses") >= min_documents)
+    fixed = fields.select("field", "line", "size").join(common.select("field"), "field")
+    templates = fixed.groupBy("line", "size").agg(F.array_sort(F.collect_list("field")).alias("template"))
     # Stored, so that the join below starts from a plain small table and a line that very
     # many texts have can be split over tasks.
-    templates = stored(templates.where(F.size("template") >= constant * F.size("tokens")), "line-templates")
-    lines = shared.join(templates, ["leaf", "tokens"]).select("text_key", "position", F.xxhash64("leaf", "template").alias("template"))
+    templates = templates.where(F.size("template") >= constant * F.col("size"))
+    templates = stored(templates.select("line", F.xxhash64("template").alias("template")), "line-templates")
+    lines = shared.select("line", "text_key", "position").join(templates, "line").select("text_key", "position", "template")
     lines = stored(lines, "template-uses")
     recurring = lines.distinct().groupBy("template").agg(F.count_distinct("text_key").alias("texts"))
     recurring = recurring.where(F.col("texts") >= min_documents).select("template")
