@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir() or found
     if not found:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
         found = sc.getCheckpointDir()

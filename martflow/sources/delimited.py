@@ -37,6 +37,21 @@ PURCHASE_SCHEMA = T.StructType([
     T.StructField("amount", T.DecimalType(18, 4)),
 ])
 
+PLAYER_SESSION_SCHEMA = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("player_id", T.StringType()),
+    T.StructField("n_purchases", T.IntegerType()),
+    T.StructField("session_minutes", T.DoubleType()),
+    T.StructField("n_games", T.IntegerType()),
+])
+
+EVENT_PURCHASE_SCHEMA = T.StructType([
+    T.StructField("event_id", T.StringType()),
+    T.StructField("purchase_date", T.DateType()),
+    T.StructField("n_purchases", T.IntegerType()),
+    T.StructField("period", T.StringType()),
+])
+
 CHARACTER_SESSION_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("character_name", T.StringType()),
@@ -65,8 +80,11 @@ CSV_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
 
 
 def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: str = '"',
-             on_error: str = "keep") -> DataFrame:
-    """Order line CSV files, each starting with a header, read with the fixed 21-field schema.
+             on_error: str = "keep", header: bool = True) -> DataFrame:
+    """Order line CSV files read with the fixed 21-field schema.
+
+    Each file starts with a header line, which is left out; with ``header=False`` the
+    first line is an order line like any other.
 
     An unquoted empty field is null; a quoted empty field is the empty string (the
     null marker is set to a character that never occurs, so ``""`` stays text).
@@ -79,7 +97,7 @@ def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: s
         raise ValueError(f"on_error must be one of {sorted(CSV_MODES)}, got {on_error!r}")
     return (spark.read
             .option("recursiveFileLookup", "true")
-            .csv(folder, schema=ORDER_LINE_SCHEMA, header=True, sep=",", quote=quote or "\u0000",
+            .csv(folder, schema=ORDER_LINE_SCHEMA, header=header, sep=",", quote=quote or "\u0000",
                  escape=quote or "\\", encoding=encoding, multiLine=False, nullValue=NO_NULL_MARKER,
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode=CSV_MODES[on_error]))
 
@@ -137,7 +155,8 @@ def scan_datamart_csv(spark: SparkSession, folder: str, on_error: str = "fail",
                       columns: T.StructType = CHARACTER_SESSION_SCHEMA) -> DataFrame:
     """Headerless datamart CSV read by position as ``columns``.
 
-    The default layout is that of character sessions; ``PURCHASE_SCHEMA`` reads purchases.
+    The default layout is that of character sessions; ``PURCHASE_SCHEMA``,
+    ``PLAYER_SESSION_SCHEMA`` and ``EVENT_PURCHASE_SCHEMA`` read the other exports.
     With ``on_error='fail'`` a line that is blank, has too few fields or an invalid
     number or date fails the read, so nothing is dropped silently; ``'drop'`` leaves such lines
     out.  Every line is checked whole, whatever columns are read later.

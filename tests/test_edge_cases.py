@@ -299,3 +299,23 @@ def test_master_and_purchase_files_fail_on_a_bad_field_even_when_counted(spark,
         (day, "a,b", " Gold ", Decimal("1.5000")), (day, "p", "", None)]
     with pytest.raises(Exception, match="malformed datamart line"):
         delimited.scan_datamart_csv(spark, **read).count()
+
+
+def test_datamart_reports_from_files(spark, tiny_dir, scratch_dir):
+    jobs = [("player_sessions", delimited.PLAYER_SESSION_SCHEMA, games.player_session_stats),
+            ("event_purchases", delimited.EVENT_PURCHASE_SCHEMA, games.event_purchases_by_period)]
+    for name, columns, report in jobs:
+        table = spark.read.parquet(f"{tiny_dir}/{name}.parquet").select(*columns.names)
+        folder = os.path.join(scratch_dir, name)
+        table.write.csv(folder, nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        read = delimited.scan_datamart_csv(spark, folder, columns=columns)
+        assert read.schema == columns
+        assert read.exceptAll(table).count() == table.exceptAll(read).count() == 0
+        assert report(read).count() == report(table).count() > 0
+
+
+def test_order_lines_without_a_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "plain")
+    spark.createDataFrame([("1" + "," * 20,), ("2" + "," * 20,)], "value string").coalesce(1).write.text(folder)
+    assert [r.row_id for r in delimited.scan_csv(spark, folder, header=False).collect()] == [1, 2]
+    assert [r.row_id for r in delimited.scan_csv(spark, folder).collect()] == [2]
