@@ -4,16 +4,28 @@ A line's place in the tree is given by its number of tokens and its first tokens
 tokens that hold digits taken as variable.  Below such a leaf, a token stays part of the
 template where many documents have it at that position; other tokens are variable
 fields.  A template that many different documents use is boilerplate, and its lines go.
+
+Edited copies of one document share all their lines without any of them being
+boilerplate.  So the texts that use a template are compared by what else they hold, and
+those alike count as one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martflow.llm.tables import stored
 
 FIELD = "<*>"
+# Texts are alike when all smallest hashes of one band agree: nearly always at a Jaccard
+# similarity of 0.8 of their word pairs, rarely at 0.2.
+BANDS = 8
+BAND_SIZE = 3
+SKETCH = [f"low{k}" for k in range(BANDS * BAND_SIZE)]
+# Each constant puts the hashes in another order; multiples of the golden ratio lie far apart.
+_ORDERS = [(k * 0x9E3779B9 & 0xFFFFFFFF) - 2**31 for k in range(len(SKETCH))]
 
 
 def tokens_of(line: Column) -> Column:
@@ -21,6 +33,37 @@ def tokens_of(line: Column) -> Column:
     return F.split(F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD), " ")
 
 
+def line_sketches(keyed: DataFrame) -> DataFrame:
+    """Smallest hashes of the word pairs of each line, in several orders."""
+    lines = keyed.select("text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    words = lines.select("text_key", "position", F.split("line", " ").alias("word"))
+    pairs = words.select("text_key", "position", F.explode(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))).alias("pair"))
+    pairs = pairs.select("text_key", "position", F.hash("pair").alias("pair"))
+    return pairs.groupBy("text_key", "position").agg(
+        *(F.min(F.col("pair").bitwiseXOR(F.lit(order))).alias(low) for low, order in zip(SKETCH, _ORDERS)))
+
+
+def text_families(uses: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Family of each text among those that use the same template.
+
+    ``uses`` has ``template``, ``text_key`` and ``position``.  Texts are compared without
+    the lines of that template.  A text's family is the smallest key of the texts like it,
+    so a family of any size has one name, or a few.
+    """
+    sketches = sketches.join(uses.select("text_key").distinct(), "text_key", "left_semi")
+    parts = sketches.join(uses, ["text_key", "position"], "left").groupBy("text_key", "template")
+    parts = parts.agg(*(F.min(low).alias(low) for low in SKETCH))
+    text = Window.partitionBy("text_key")
+    before = text.orderBy(F.asc("template")).rowsBetween(Window.unboundedPreceding, -1)
+    after = text.orderBy(F.desc("template")).rowsBetween(Window.unboundedPreceding, -1)
+    rest = parts.select("text_key", "template", *(F.least(F.min(low).over(before), F.min(low).over(after)).alias(low) for low in SKETCH))
+    bands = [F.xxhash64("template", F.lit(k), *SKETCH[k * BAND_SIZE:(k + 1) * BAND_SIZE]) for k in range(BANDS)]
+    bands = stored(rest.where("template is not null").select("template", "text_key", F.explode(F.array(*bands)).alias("band")), "line-surroundings")
+    alike = bands.groupBy("band").agg(F.min("text_key").alias("family"), F.max("text_key").alias("last")).where("family < last")
+    return (bands.join(alike.select("band", "family"), "band", "left").groupBy("template", "text_key")
+            .agg(F.coalesce(F.min("family"), "text_key").alias("family")))
+
+
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3,
                          min_tokens: int = 3, constant: float = 0.5) -> DataFrame:
     """Remove lines whose template at least ``min_documents`` different texts use.
@@ -28,8 +71,8 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     ``depth`` leading tokens and the token count choose the leaf.  Only lines of
     ``min_tokens`` tokens or more count as template lines, however long they are, and at
     least the share ``constant`` of a template's tokens must be fixed.
-    Equal texts count once, so copies of one document make none of its lines
-    boilerplate.  A text made of recurring lines only is left whole: it is for a
+    Texts that are alike apart from the template count once, so copies of one document,
+    edited or not, make none of its lines boilerplate.  A text made of recurring lines only is left whole: it is for a
     document-level operator to judge.  Returns all input columns with the new ``text``,
     but any named ``text_key`` or ``dropped``, and ``n_lines`` and ``n_dropped``; a null text stays null and has no lines.
 
@@ -63,9 +106,12 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     templates = templates.where(F.size("template") >= constant * F.col("size"))
     templates = stored(templates.select("line", F.xxhash64("template").alias("template")), "line-templates")
     lines = shared.select("line", "text_key", "position").join(templates, "line").select("text_key", "position", "template")
-    lines = stored(lines, "template-uses")
-    recurring = lines.distinct().groupBy("template").agg(F.count_distinct("text_key").alias("texts"))
-    recurring = recurring.where(F.col("texts") >= min_documents).select("template")
+    lines = stored(lines.distinct(), "template-uses")
+    often = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= min_documents)
+    lines = stored(lines.join(often.select("template"), "template"), "frequent-template-uses")
+    families = text_families(lines, stored(line_sketches(keyed.select("text_key", text.alias("text"))), "line-sketches"))
+    recurring = families.groupBy("template").agg(F.count_distinct("family").alias("families"))
+    recurring = recurring.where(F.col("families") >= min_documents).select("template")
     drops = lines.join(recurring, "template").groupBy("text_key").agg(F.collect_set("position").alias("dropped"))
     drops = stored(drops, "template-drops")
 

@@ -96,6 +96,26 @@ def test_recurring_lines(spark):
     assert got[20] == (None, 0, 0) and got[22] == (rows[22][1], 1, 0) and got[23] == (rows[23][1], 2, 0)
 
 
+def prose(rng, n):
+    return ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
+
+
+def edited(rng, lines):
+    """The lines with about one word in twenty replaced."""
+    return "\n".join(" ".join(w if rng.random() > 0.05 else prose(rng, 1)[0] for w in line) for line in lines)
+
+
+def test_edited_copies_keep_their_lines(spark):
+    rng = random.Random(3)
+    body = [prose(rng, n) for n in (8, 25, 90, 12)]
+    footer = "\nall rights of this site are reserved"
+    bodies = {k: edited(rng, body) for k in range(20)}
+    signed = {k: edited(rng, body[::-1]) for k in range(20, 60)} | {k: edited(rng, [prose(rng, 15)]) for k in range(60, 75)}
+    rows = [*bodies.items(), *((k, text + footer) for k, text in signed.items())]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == bodies | signed
+
+
 def test_main_text_of_an_unseen_layout(spark, tables):
     real = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "html")
     html = ('<body><header><p>Site name</p></header><div class="sidebar"><ul><li><a href=x>One</a></li></ul></div><main><div class="content">'
