@@ -33,6 +33,10 @@ def tokens_of(line: Column) -> Column:
     return F.split(F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD), " ")
 
 
+def is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
+
+
 def line_sketches(keyed: DataFrame) -> DataFrame:
     """Smallest hashes of the word pairs of each line, in several orders."""
     lines = keyed.select("text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -65,12 +69,12 @@ def text_families(uses: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3,
-                         min_tokens: int = 3, constant: float = 0.5) -> DataFrame:
+                         constant: float = 0.5) -> DataFrame:
     """Remove lines whose template at least ``min_documents`` different texts use.
 
-    ``depth`` leading tokens and the token count choose the leaf.  Only lines of
-    ``min_tokens`` tokens or more count as template lines, however long they are, and at
-    least the share ``constant`` of a template's tokens must be fixed.
+    ``depth`` leading tokens and the token count choose the leaf.  All lines that are not
+    blank count, however short or long they are; at least the share ``constant`` of a
+    template's tokens must be fixed.
     Texts that are alike apart from the template count once, so copies of one document,
     edited or not, make none of its lines boilerplate.  A text made of recurring lines only is left whole: it is for a
     document-level operator to judge.  Returns all input columns with the new ``text``,
@@ -83,7 +87,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     text = F.col("text").cast("string")
     keyed = documents.withColumn("text_key", F.xxhash64(text))
     lines = keyed.select("text_key", F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    lines = lines.where(F.size(F.split("line", " ")) >= min_tokens)
+    lines = lines.where(~is_blank(F.col("line")))
     lines = lines.select("text_key", "position", tokens_of(F.col("line")).alias("tokens"))
     lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
 
@@ -117,7 +121,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
 
     all_lines = F.split(text, "\n")
     kept = F.filter(all_lines, lambda line, i: ~F.array_contains("dropped", i))
-    emptied = F.forall(kept, lambda line: F.trim(line) == "")
+    emptied = F.forall(kept, is_blank)
     n_dropped = F.when(F.col("dropped").isNull() | emptied, 0).otherwise(F.size("dropped")).cast("long")
     # A merge join at every size: the table of drops grows with the documents.
     return (keyed.join(drops.hint("merge"), "text_key", "left")

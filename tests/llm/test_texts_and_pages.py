@@ -116,6 +116,14 @@ def test_edited_copies_keep_their_lines(spark):
     assert got == bodies | signed
 
 
+def test_short_lines_recur_too(spark):
+    rng = random.Random(4)
+    own = {k: edited(rng, [prose(rng, 12)]) for k in range(15)}
+    rows = [(k, f"Imprint\n\r\n{text}\n{k}\nAbout us") for k, text in own.items()]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: f"\r\n{text}\n{k}" for k, text in own.items()}
+
+
 def test_main_text_of_an_unseen_layout(spark, tables):
     real = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "html")
     html = ('<body><header><p>Site name</p></header><div class="sidebar"><ul><li><a href=x>One</a></li></ul></div><main><div class="content">'
