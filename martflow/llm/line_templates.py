@@ -8,6 +8,9 @@ fields.  A template that many different documents use is boilerplate, and its li
 Edited copies of one document share all their lines without any of them being
 boilerplate.  So the texts that use a template are compared by what else they hold, and
 those alike count as one.
+
+A long line that a few unlike documents share word for word is a copied passage.  One of
+them keeps it.
 """
 
 from __future__ import annotations
@@ -38,13 +41,14 @@ def is_blank(line: Column) -> Column:
 
 
 def line_sketches(keyed: DataFrame) -> DataFrame:
-    """Smallest hashes of the word pairs of each line, in several orders."""
+    """Each line's hash, number of words, and smallest hashes of its word pairs in several orders."""
     lines = keyed.select("text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    words = lines.select("text_key", "position", F.split("line", " ").alias("word"))
-    pairs = words.select("text_key", "position", F.explode(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))).alias("pair"))
-    pairs = pairs.select("text_key", "position", F.hash("pair").alias("pair"))
+    words = lines.select("text_key", "position", F.xxhash64("line").alias("line"), F.split("line", " ").alias("word"))
+    pairs = words.select("text_key", "position", "line", F.size("word").alias("words"),
+                         F.explode(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))).alias("pair"))
+    pairs = pairs.withColumn("pair", F.hash("pair"))
     return pairs.groupBy("text_key", "position").agg(
-        *(F.min(F.col("pair").bitwiseXOR(F.lit(order))).alias(low) for low, order in zip(SKETCH, _ORDERS)))
+        F.min("line").alias("line"), F.min("words").alias("words"), *(F.min(F.col("pair").bitwiseXOR(F.lit(order))).alias(low) for low, order in zip(SKETCH, _ORDERS)))
 
 
 def text_families(uses: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -68,15 +72,27 @@ def text_families(uses: DataFrame, sketches: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.min("family"), "text_key").alias("family")))
 
 
+def copied_lines(sketches: DataFrame, min_words: int) -> DataFrame:
+    """Places of lines of ``min_words`` words or more that texts of another family keep."""
+    lines = sketches.where(F.col("words") >= min_words).select("text_key", "position", F.col("line").alias("template"))
+    shared = lines.groupBy("template").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last")
+    uses = stored(lines.join(shared.select("template"), "template"), "shared-lines")
+    families = stored(text_families(uses, sketches), "shared-line-families")
+    kept = families.groupBy("template").agg(F.min("family").alias("kept"), F.max("family").alias("last")).where("kept < last")
+    others = families.join(kept.select("template", "kept"), "template").where("family != kept")
+    return uses.join(others.select("template", "text_key"), ["template", "text_key"]).select("text_key", "position")
+
+
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3,
-                         constant: float = 0.5) -> DataFrame:
+                         constant: float = 0.5, copied_words: int = 10) -> DataFrame:
     """Remove lines whose template at least ``min_documents`` different texts use.
 
     ``depth`` leading tokens and the token count choose the leaf.  All lines that are not
     blank count, however short or long they are; at least the share ``constant`` of a
     template's tokens must be fixed.
     Texts that are alike apart from the template count once, so copies of one document,
-    edited or not, make none of its lines boilerplate.  A text made of recurring lines only is left whole: it is for a
+    edited or not, make none of its lines boilerplate.  A line of ``copied_words`` words or
+    more that fewer texts share word for word stays in one of them and its near copies.  A text made of recurring lines only is left whole: it is for a
     document-level operator to judge.  Returns all input columns with the new ``text``,
     but any named ``text_key`` or ``dropped``, and ``n_lines`` and ``n_dropped``; a null text stays null and has no lines.
 
@@ -113,10 +129,12 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     lines = stored(lines.distinct(), "template-uses")
     often = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= min_documents)
     lines = stored(lines.join(often.select("template"), "template"), "frequent-template-uses")
-    families = text_families(lines, stored(line_sketches(keyed.select("text_key", text.alias("text"))), "line-sketches"))
+    sketches = stored(line_sketches(keyed.select("text_key", text.alias("text"))), "line-sketches")
+    families = text_families(lines, sketches)
     recurring = families.groupBy("template").agg(F.count_distinct("family").alias("families"))
     recurring = recurring.where(F.col("families") >= min_documents).select("template")
-    drops = lines.join(recurring, "template").groupBy("text_key").agg(F.collect_set("position").alias("dropped"))
+    drops = lines.join(recurring, "template").select("text_key", "position").unionByName(copied_lines(sketches, copied_words))
+    drops = drops.groupBy("text_key").agg(F.collect_set("position").alias("dropped"))
     drops = stored(drops, "template-drops")
 
     all_lines = F.split(text, "\n")

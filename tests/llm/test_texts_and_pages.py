@@ -124,6 +124,18 @@ def test_short_lines_recur_too(spark):
     assert got == {k: f"\r\n{text}\n{k}" for k, text in own.items()}
 
 
+def test_copied_passage_stays_once(spark):
+    rng = random.Random(5)
+    passage = " ".join(prose(rng, 60))
+    copies = [prose(rng, 30) for _ in range(4)]
+    rows = [(k, edited(rng, [prose(rng, 30)]) + "\n" + passage) for k in range(4)]
+    rows += [(k, edited(rng, copies) + "\n" + " ".join(copies[0])) for k in range(4, 7)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(passage in text for text in got.values()) == 1
+    assert all(got[k] == text.split("\n")[0] for k, text in rows[:4] if passage not in got[k])
+    assert all(got[k] == text for k, text in rows[4:])
+
+
 def test_main_text_of_an_unseen_layout(spark, tables):
     real = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "html")
     html = ('<body><header><p>Site name</p></header><div class="sidebar"><ul><li><a href=x>One</a></li></ul></div><main><div class="content">'
