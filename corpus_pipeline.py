@@ -33,9 +33,22 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, that with the smallest id, of each group of near-duplicates.
+
+    A document is an id with a text: an id may stand on several texts, and of repeated rows
+    one stays.  Rows without an id are all kept.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
+    named = keyed.where("doc_id is not null")
+    groups = near_duplicate_groups(named.select(F.col("text_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = groups.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    members = stored(named.select("doc_id", "text_key").distinct().join(groups, "text_key"), "near-duplicate-members")
+    document = F.struct("doc_id", "text_key")
+    first = members.groupBy("component_id").agg(F.min(document).alias("first"), F.max(document).alias("last")).where("first < last")
+    copies = members.join(first.select("component_id", "first"), "component_id").where(document != F.col("first"))
+    left = keyed.withColumn("unnamed", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    left = left.join(copies.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_anti")
+    return left.dropDuplicates(["doc_id", "text_key", "unnamed"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from corpus_pipeline import drop_near_duplicates
 from martflow.llm import jobs
 from martflow.llm.language_id import identify_languages, text_evidence, train_trigrams
 from martflow.llm.line_templates import drop_recurring_lines
@@ -136,6 +137,13 @@ def test_copied_passage_stays_once(spark):
     assert all(got[k] == text for k, text in rows[4:])
 
 
+def test_near_duplicates_by_id_and_text(spark):
+    a, b, c = (" ".join(prose(random.Random(k), 40)) for k in range(3))
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (3, c), (3, c), (4, None), (5, ""), (6, ""), (None, a), (None, a)]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [(1, a), (2, b), (3, c), *rows[6:]]))
+
+
 def test_main_text_of_an_unseen_layout(spark, tables):
     real = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "html")
     html = ('<body><header><p>Site name</p></header><div class="sidebar"><ul><li><a href=x>One</a></li></ul></div><main><div class="content">'
