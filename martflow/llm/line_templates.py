@@ -33,7 +33,8 @@ _ORDERS = [(k * 0x9E3779B9 & 0xFFFFFFFF) - 2**31 for k in range(len(SKETCH))]
 
 def tokens_of(line: Column) -> Column:
     """Tokens between spaces, those with a digit replaced by a variable field."""
-    return F.split(F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD), " ")
+    # The search for tokens is slow where there are none.
+    return F.split(F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(line), " ")
 
 
 def is_blank(line: Column) -> Column:
