@@ -53,8 +53,8 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
 NOT_ALNUM_OR_SEPARATOR = "[^a-zA-Z0-9 \\t\\n\\x0B\\f\\r]"
 
 
-def clean_words(text_lines: DataFrame) -> DataFrame:
-    """One row per normalised word occurrence, column ``word``.
+def clean_words(text_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per normalised word occurrence: ``keep`` columns and ``word``.
 
     Deleting every character that is neither a letter, a digit nor a separator from
     the whole line, then lower-casing and splitting, yields exactly the normalised
@@ -63,10 +63,29 @@ def clean_words(text_lines: DataFrame) -> DataFrame:
     instead of one per token.
     """
     kept = F.lower(F.regexp_replace(F.col("line"), NOT_ALNUM_OR_SEPARATOR, ""))
-    return (text_lines.select(F.explode(F.split(kept, WHITESPACE_RUN)).alias("word"))
+    return (text_lines.select(*keep, F.explode(F.split(kept, WHITESPACE_RUN)).alias("word"))
             .where(F.col("word") != ""))
 
 
+def word_postings(text_lines: DataFrame) -> DataFrame:
+    """Files that hold each normalised word: ``n`` occurrences there, the first on ``first_line_no``."""
+    return clean_words(text_lines, ("file_name", "line_no")).groupBy("word", "file_name").agg(
+        F.count("*").alias("n"), F.min("line_no").alias("first_line_no"))
+
+
+def text_search_index(postings: DataFrame, text_lines: DataFrame) -> DataFrame:
+    """The postings with ``score``, n * ln(all files / files with the word).
+
+    ``postings`` are those of ``text_lines``; they are read twice, so store them first.  The
+    number of files joins back by word, so a word that every file holds is split like any
+    skewed join key.
+    """
+    files = postings.groupBy("word").agg(F.count("*").alias("files"))
+    everywhere = text_lines.select(F.count_distinct("file_name")).scalar()
+    score = F.col("n") * F.log(everywhere / F.col("files"))
+    return postings.join(files, "word").select("word", "file_name", "n", "first_line_no", score.alias("score"))
+
+
 def word_count(text_lines: DataFrame, normalize: bool = True, min_count: int = 1) -> DataFrame:
     """(word, n) over all lines, normalised or raw, keeping words seen at least ``min_count`` times."""
     words = clean_words(text_lines) if normalize else raw_words(text_lines)

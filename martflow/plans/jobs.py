@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.layouts import decimal_text
-from martflow.models import loss_lines, players, win_rates
-from martflow.operators import approx, feed, games, joins, quality, ranking, retail, words
+from martflow.models import loss_lines, players, sales, win_rates
+from martflow.operators import approx, baskets, feed, games, joins, play_history, quality, ranking, retail, words
 from martflow.plans import feed_load, reports
 from martflow.session import fresh_dir
 from martflow.sources.keyvalue import read_lines, write_key_value
@@ -300,6 +300,30 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_top_words(_t(spark, base, "text_lines"))
 
 
+def text_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """For each normalised word the files that hold it, its first line there and its weight."""
+    lines = _t(spark, base, "text_lines")
+    return words.text_search_index(reports.materialize(spark, words.word_postings(lines), "word_postings"), lines)
+
+
+# Purchases and play over time ---------------------------------------------------------
+
+def purchase_last_session(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase with the session its player had started last before it."""
+    return play_history.purchase_last_session(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
+
+
+def player_retention_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Share of players who play again in each week after their first, by starting week."""
+    return play_history.player_retention_by_cohort(_t(spark, base, "player_sessions"))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Product pairs bought in the same order, how often, and how much more often than chance."""
+    bought = baskets.baskets(_t(spark, base, "order_lines"))
+    return baskets.products_bought_together(reports.materialize(spark, bought, "baskets"))
+
+
 # Order feed -------------------------------------------------------------------------
 
 def skip_header(spark: SparkSession, base: str) -> DataFrame:
@@ -332,6 +356,20 @@ def order_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     return reports.materialize(spark, feed.order_feed_rejects(_t(spark, base, "order_feed")), "order_feed_rejects")
 
 
+def order_feed_late_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines ordered before the feed period, written to a review table with a folder for each file."""
+    late = feed.late_lines(_t(spark, base, "order_feed"), _t(spark, base, "order_lines"))
+    path = fresh_dir(spark, "order_feed_late_lines")
+    late.hint("rebalance", "file_name").write.partitionBy("file_name").parquet(path)
+    return spark.read.schema(late.schema).parquet(path).select(*late.columns)
+
+
+def order_line_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every order line with the files between which it held, written as a table."""
+    accepted = feed.accepted_texts(feed.checked_lines(_t(spark, base, "order_feed")))
+    return reports.materialize(spark, feed.order_line_history(_t(spark, base, "order_lines"), accepted), "order_line_history")
+
+
 # Whole report jobs --------------------------------------------------------------------
 
 def customer_profit_report(spark: SparkSession, base: str) -> DataFrame:
@@ -464,6 +502,16 @@ def streaming_player_session_stats(spark: SparkSession, base: str) -> DataFrame:
     return _stream_aggregate(spark, "stream_player_sessions", agg, ["player_id"])
 
 
+def streaming_purchase_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of purchases per player from the stream, on-time purchases only, each once.
+
+    The stream keeps the first delivery of each purchase; bursts are read from these, so a
+    late purchase joins its neighbours whenever it arrives.
+    """
+    first = _stream_aggregate(spark, "stream_purchase_bursts", sjobs.first_deliveries(stream_table(spark, base, "game_purchases")), ["purchase_id"])
+    return play_history.purchase_bursts(sjobs.on_time(first))
+
+
 # Models -------------------------------------------------------------------------------
 
 def loss_line_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -489,3 +537,8 @@ def player_spend_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
 def character_win_rate_model(spark: SparkSession, base: str) -> DataFrame:
     """Expected win rate per character and season, shrunk toward the overall rate."""
     return win_rates.character_win_rate_model(_t(spark, base, "character_sessions"))
+
+
+def sales_forecast_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly sales expected in each product category over the eight weeks from 2024-11-04."""
+    return sales.sales_forecast_by_category(_t(spark, base, "order_lines"))

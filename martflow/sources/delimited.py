@@ -76,9 +76,6 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("value", "line"))
 
 
-CSV_MODES = {"keep": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
-
-
 def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: str = '"',
              on_error: str = "keep", header: bool = True) -> DataFrame:
     """Order line CSV files read with the fixed 21-field schema.
@@ -88,18 +85,29 @@ def scan_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8", quote: s
 
     An unquoted empty field is null; a quoted empty field is the empty string (the
     null marker is set to a character that never occurs, so ``""`` stays text).
-    ``quote=""`` turns quoting off and splits on every comma.  A line whose row_id
-    is not an integer or whose field count is not 21 is kept with nulls
-    (``on_error='keep'``), left out (``'drop'``) or fails the read (``'fail'``);
-    field values are validated later, by the queries that use them.
+    ``quote=""`` turns quoting off and splits on every comma.  A line without an integer
+    row_id or with a field count other than 21 is kept with nulls (``on_error='keep'``),
+    left out (``'drop'``) or fails the read (``'fail'``).  Every line is checked whole,
+    whatever columns are read later, also when rows are only counted.  Blank lines are
+    skipped; field values are validated later, by the queries that use them.
     """
-    if on_error not in CSV_MODES:
-        raise ValueError(f"on_error must be one of {sorted(CSV_MODES)}, got {on_error!r}")
-    return (spark.read
-            .option("recursiveFileLookup", "true")
-            .csv(folder, schema=ORDER_LINE_SCHEMA, header=header, sep=",", quote=quote or "\u0000",
-                 escape=quote or "\\", encoding=encoding, multiLine=False, nullValue=NO_NULL_MARKER,
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode=CSV_MODES[on_error]))
+    if on_error not in ("keep", "drop", "fail"):
+        raise ValueError(f"on_error must be 'keep', 'drop' or 'fail', got {on_error!r}")
+    schema = ORDER_LINE_SCHEMA if on_error == "keep" else T.StructType([*ORDER_LINE_SCHEMA, T.StructField("_malformed", T.StringType())])
+    # Without pruning the parser looks at all fields of a line, whatever columns are read.
+    lines = (spark.read
+             .option("recursiveFileLookup", "true").option("columnPruning", str(on_error == "keep").lower())
+             .csv(folder, schema=schema, header=header, sep=",", quote=quote or "\u0000",
+                  escape=quote or "\\", encoding=encoding, multiLine=False, nullValue=NO_NULL_MARKER,
+                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE",
+                  columnNameOfCorruptRecord="_malformed"))
+    if on_error == "keep":
+        return lines
+    good = F.col("_malformed").isNull() & F.col("row_id").isNotNull()
+    if on_error == "fail":
+        broken = F.concat(F.lit("malformed order line: "), F.coalesce("_malformed", F.lit("no row_id")))
+        good = F.when(good, True).otherwise(F.raise_error(broken).cast("boolean"))
+    return lines.where(good).drop("_malformed")
 
 
 def _pipe_fields(spark: SparkSession, folder: str) -> DataFrame:

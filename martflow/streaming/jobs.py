@@ -42,6 +42,13 @@ def player_session_stats(sessions: DataFrame) -> DataFrame:
                  F.avg(F.col("n_games").cast("double")).alias("avg_games")))
 
 
+def first_deliveries(purchases: DataFrame) -> DataFrame:
+    """Running first delivery of each purchase id, whatever the order in which copies arrive."""
+    values = [c for c in games.PURCHASE_COLUMNS if c != "purchase_id"]
+    first = F.min(F.struct("received_ts", *(c for c in values if c != "received_ts")))
+    return purchases.groupBy("purchase_id").agg(first.alias("first")).select("purchase_id", *(f"first.{c}" for c in values))
+
+
 PURCHASE_DAY_KEYS = ["purchase_date", "player_id", "purchase_type"]
 
 

@@ -268,8 +268,12 @@ def test_csv_reader_keeps_drops_or_fails_malformed_lines(spark, scratch_dir):
     kept = delimited.scan_csv(spark, folder).collect()
     assert len(kept) == 3 and kept[1].row_id is None and kept[2].ship_date is None
     assert [r.row_id for r in delimited.scan_csv(spark, folder, on_error="drop").collect()] == [1]
-    with pytest.raises(Exception):
-        delimited.scan_csv(spark, folder, on_error="fail").collect()
+    for mode, rows in (("keep", 3), ("drop", 1)):
+        read = delimited.scan_csv(spark, folder, on_error=mode)
+        assert read.count() == len(read.select("order_id").collect()) == len(read.select("profit").collect()) == len(read.collect()) == rows
+    for action in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("order_id").collect()):
+        with pytest.raises(Exception, match="malformed order line"):
+            action(delimited.scan_csv(spark, folder, on_error="fail"))
 
 
 def test_large_valid_numbers_count_or_fail_but_never_vanish(spark):
