@@ -24,7 +24,25 @@ TRIGRAM_BITS = 15
 TEXT_WEIGHT = 1 / 3
 PRIOR_ROWS = 10.0
 
-_MARKUP = re.compile(r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<[^>]*>|&#?\w+;")
+_UNREAD = re.compile(r"(?i)<(script|style|nav|footer)\b")
+_TAG = re.compile(r"<[^>]*>")
+_REFERENCE = re.compile(r"&#?\w+;")
+
+
+def text_of_markup(html: str) -> str:
+    """Text of a page without tags, references, menus, footers, scripts and styles, in one pass."""
+    parts, at, look, endless = [], 0, 0, set()
+    while found := _UNREAD.search(html, look):
+        name, look = found[1].lower(), found.end()
+        end = None if name in endless else re.compile(rf"(?i)</{name}\s*>").search(html, look)
+        if end:
+            parts.append(html[at:found.start()])
+            at = look = end.end()
+        else:
+            endless.add(name)
+    text = " ".join([*parts, html[at:]])
+    last = text.rfind(">") + 1  # beyond it no tag can end
+    return _REFERENCE.sub(" ", _TAG.sub(" ", text[:last]) + text[last:])
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -67,19 +85,22 @@ def train_trigrams(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def text_evidence(rows: DataFrame, model: np.ndarray, markup: bool) -> DataFrame:
-    """Adds ``evidence``: for each language, the weighted log likelihood of the whole text."""
+    """Adds ``evidence``: for each language, the weighted log likelihood of the whole text.
+
+    With ``markup`` the text is that of an HTML page.  Without languages the array is empty.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def block(texts: pa.Array) -> list[pa.Array]:
         if markup:
-            texts = pa.array([_MARKUP.sub(" ", t) if t else "" for t in texts.to_pylist()], pa.string())
+            texts = pa.array([text_of_markup(t) if t else "" for t in texts.to_pylist()], pa.string())
         out = []
         for _, data, offsets in text_blocks(texts):
             grams = trigrams(data) if len(data) > 2 else np.zeros(0, np.uint32)
             ends = np.maximum(offsets[1:] - 2, offsets[:-1]).clip(max=len(grams))
             starts = offsets[:-1].clip(max=len(grams))
             sums = [np.concatenate([[0.0], np.cumsum(row[grams], dtype=np.float64)]) for row in shared.value]
-            out.append(np.stack([s[ends] - s[starts] for s in sums], 1) * TEXT_WEIGHT)
+            out.append(np.array([s[ends] - s[starts] for s in sums]).reshape(len(sums), len(starts)).T * TEXT_WEIGHT)
         flat = np.concatenate(out).reshape(-1) if out else np.zeros(0)
         return [pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(model)), pa.array(flat))]
 
@@ -112,10 +133,14 @@ def identify_languages(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     all rows, a null declaration changes nothing, and rows without any evidence get the
     most frequent language.  Without known languages the result is null.  Counts are
     grouped sums that are joined back, so a host with very many rows is one small row.
+    All columns but ``evidence`` are kept, and ``language`` and ``probability`` are added or
+    replaced.
     """
     n = len(languages)
+    kept = [c for c in rows.columns if c.lower() not in ("evidence", "language", "probability")]
     if not n:
-        return rows.select("*", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")).drop("evidence")
+        return rows.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
+    rows = rows.select(F.struct(*kept).alias("given"), "evidence", "declared", "host")
     rows = rows.withColumn("by_text", _normal(F.col("evidence")))
     labels = F.split("host", r"\.")
     named = F.when(F.col("host") != "", F.col("host"))
@@ -146,5 +171,5 @@ def identify_languages(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
     rows = rows.withColumn("posterior", _normal(reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), terms)))
     best = F.array_position("posterior", F.array_max("posterior"))
     names = F.array(*map(F.lit, languages))
-    return rows.withColumns({"language": F.element_at(names, best.cast("int")), "probability": F.array_max("posterior")}).drop(
-        "evidence", "by_text", "domain", "suffix", "all_rows", "prior", "trust", "overall", "posterior")
+    return rows.withColumns({"language": F.element_at(names, best.cast("int")), "probability": F.array_max("posterior")}).select(
+        "given.*", "language", "probability")

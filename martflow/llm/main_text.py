@@ -9,18 +9,21 @@ with everything inside.
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
+from collections import Counter
 from html import escape, unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.boosted_trees import flat_trees, tree_chances
 from martflow.llm.tables import stored
 from martflow.llm.text_blocks import add_text_columns
 
@@ -45,92 +48,112 @@ TAG_GROUPS = [{"article"}, {"main"}, {"section", "div"}, {"p", "pre", "blockquot
               {"ul", "ol", "dl", "menu"}, {"li", "dt", "dd"}, {"table", "tr", "td", "th"}, {"form", "fieldset", "search"},
               {"nav"}, {"header"}, {"footer"}, {"aside", "dialog"}]
 
-_TOKEN = re.compile(r"""(?s)<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>""")
+# Quoted values may hold ">"; where quotes do not match up, a tag ends at the first one.
+_TOKEN = re.compile(r"""(?s)<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*)>""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _WORD = re.compile("[A-Za-z][a-z]*|[A-Z]+")
 
 
 class Page:
-    """Blocks of a page in page order: tags, parents, attribute words and texts."""
+    """Blocks of a page in page order: tags, parents, attribute words and texts.
+
+    One pass over the page; elements left open or closed twice do not make it slower.
+    """
 
     def __init__(self, html: str):
         self.tags, self.parent, self.words = ["body"], [-1], [set()]
         self.pieces: list[tuple[int, str, bool]] = []  # block, text, within a link
         stack: list[tuple[str, int]] = [("", 0)]
-        links, at = 0, 0
+        blocks = [0]  # places of blocks in the stack
+        open_tags: Counter[str] = Counter()
+        endless: set[str] = set()
+
+        def close_from(place: int) -> None:
+            for tag, _ in stack[place:]:
+                open_tags[tag] -= 1
+            del stack[place:]
+            while blocks[-1] >= place:
+                blocks.pop()
+
+        at, last = 0, html.rfind(">") + 1
+        if (comment := html.find("<!--", last)) >= 0:
+            html = html[:comment]
         while at < len(html):
-            token = _TOKEN.search(html, at)
+            # No tag can end beyond the last ">".
+            token = _TOKEN.search(html, at, last) if at < last else None
             if (end := token.start() if token else len(html)) > at:
-                self.pieces.append((stack[-1][1], html[at:end], links > 0))
+                self.pieces.append((stack[-1][1], html[at:end], open_tags["a"] > 0))
             if not token:
                 break
             at = token.end()
             closing, name, attributes = token.groups()
             if not name:
+                if at == last and token[0].startswith("<!--") and not token[0].endswith("-->"):
+                    break  # the comment never ends
                 continue
             name = name.lower()
             if closing:
-                if any(tag == name for tag, _ in stack):
-                    while stack[-1][0] != name:
-                        links -= stack.pop()[0] == "a"
-                    links -= stack.pop()[0] == "a"
+                if open_tags[name] > 0:
+                    place = len(stack) - 1
+                    while stack[place][0] != name:
+                        place -= 1
+                    close_from(place)
                     if name in BLOCK_SET:
                         self.pieces.append((stack[-1][1], "\0", False))
             elif name in UNREAD:
-                close = re.compile(rf"(?i)</{re.escape(name)}\s*>").search(html, at)
+                close = None if name in endless else re.compile(rf"(?i)</{re.escape(name)}\s*>").search(html, at)
+                if not close:
+                    endless.add(name)
                 at = close.end() if close else (len(html) if name in ("script", "style") else at)
             elif name in BLOCK_SET:
                 ends = ENDS.get(name, {"p"} if name in NOT_IN_P else ())
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in ends:
-                        links -= sum(tag == "a" for tag, _ in stack[k:])
-                        del stack[k:]
+                for place in itertools.takewhile(bool, reversed(blocks)):
+                    if stack[place][0] in ends:
+                        close_from(place)
                         break
-                    if stack[k][0] in BLOCK_SET and stack[k][0] != "p":
+                    if stack[place][0] != "p":
                         break
                 self.tags.append(name)
                 self.parent.append(stack[-1][1])
                 self.words.append({w.lower() for v in _NAMES.findall(attributes) for w in _WORD.findall(v)})
+                blocks.append(len(stack))
                 stack.append((name, len(self.tags) - 1))
+                open_tags[name] += 1
                 self.pieces.append((stack[-1][1], "\0", False))
             elif name in ("br", "hr", "img", "wbr", "input", "meta", "link", "source", "embed", "col", "area", "track", "base"):
                 self.pieces.append((stack[-1][1], " ", False))
             elif name not in ("html", "head", "body") and not attributes.endswith("/"):
                 stack.append((name, stack[-1][1]))
-                links += name == "a"
+                open_tags[name] += 1
 
     def features(self) -> np.ndarray:
         n = len(self.tags)
-        own = np.zeros((n, 4))  # characters, those in links, sentence ends, blocks
-        own[:, 3] = 1
-        for block, text, link in self.pieces:
-            size = len(text)
-            own[block, 0] += size
-            own[block, 1] += size * link
-            own[block, 2] += text.count(". ") + text.count(".\n") + text.endswith(".")
-        total = own.copy()
+        size, link, stops, blocks = [0] * n, [0] * n, [0] * n, [1] * n  # characters, those in links, sentence ends, blocks
+        for block, text, linked in self.pieces:
+            size[block] += len(text)
+            link[block] += len(text) * linked
+            stops[block] += text.count(". ") + text.count(".\n") + text.endswith(".")
         for i in range(n - 1, 0, -1):
-            total[self.parent[i]] += total[i]
-        out = np.zeros((n, FEATURES))
+            for sums in (size, link, stops, blocks):
+                sums[self.parent[i]] += sums[i]
         children, place = [0] * n, [0] * n
         for i in range(1, n):
             place[i] = children[self.parent[i]]
             children[self.parent[i]] += 1
+        out: list[tuple] = []
         for i, (tag, words) in enumerate(zip(self.tags, self.words)):
-            row, up = out[i], self.parent[i]
-            for k, group in enumerate(TAG_GROUPS):
-                row[k] = tag in group
-            k = len(TAG_GROUPS)
-            good, bad = len(words & ARTICLE_WORDS), len(words & OTHER_WORDS)
-            depth = out[up, k + 2] + 1 if i else 0
-            size, link, stops, blocks = total[i]
-            whole = max(1.0, total[up, 0] if i else size)
-            row[k:] = (good, bad, depth,
-                       max(out[up, k + 3], good) if i else 0, max(out[up, k + 4], bad, sum(row[9:14])) if i else 0,
-                       max(out[up, k + 5], row[0], row[1]) if i else 0,
-                       math.log1p(size), math.log1p(size / blocks), link / max(1.0, size), 100 * stops / max(1.0, size),
-                       size / whole, size / max(1.0, total[0, 0]), place[i] / max(1, children[up] if i else 1), children[i])
-        return out
+            groups = TAG_FEATURES.get(tag, NO_GROUP)
+            good, bad = len(words & ARTICLE_WORDS) if words else 0, len(words & OTHER_WORDS) if words else 0
+            up = self.parent[i]
+            if i:
+                above = out[up][len(TAG_GROUPS):len(TAG_GROUPS) + 6]
+                above = (good, bad, above[2] + 1, max(above[3], good), max(above[4], bad, sum(groups[9:14])), max(above[5], groups[0], groups[1]))
+            else:
+                above = (good, bad, 0, 0, 0, 0)
+            some = max(1, size[i])
+            out.append((*groups, *above, math.log1p(size[i]), math.log1p(size[i] / blocks[i]), link[i] / some, 100 * stops[i] / some,
+                        size[i] / max(1, size[up] if i else size[i]), size[i] / max(1, size[0]), place[i] / max(1, children[up] if i else 1), children[i]))
+        return np.array(out, np.float64)
 
     def article(self, chance: np.ndarray) -> list[bool]:
         """Blocks to keep: the best choice in which no block returns to an article it was cut from.
@@ -161,6 +184,8 @@ class Page:
 
 
 BLOCK_SET = set(BLOCKS)
+TAG_FEATURES = {tag: tuple(int(tag in group) for group in TAG_GROUPS) for tag in BLOCKS}
+NO_GROUP = (0,) * len(TAG_GROUPS)
 FEATURES = len(TAG_GROUPS) + 14
 
 
@@ -228,36 +253,7 @@ def train_blocks(spark: SparkSession, htmls: list[str]) -> list[tuple[np.ndarray
     rows = spark.createDataFrame([(row.tolist(), float(label)) for row, label in zip(features, labels)], "features array<double>, label double")
     rows = stored(rows.select(array_to_vector("features").alias("features"), "label"), "page-blocks")
     model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=3).fit(rows)
-    return _as_arrays(model)
-
-
-def _as_arrays(model: GBTClassificationModel) -> list[tuple[np.ndarray, ...]]:
-    trees = []
-    for tree, weight in zip(model.trees, model.treeWeights):
-        nodes = [tree._java_obj.rootNode()]
-        table = []
-        for node in nodes:
-            if node.subtreeDepth():
-                table.append((node.split().featureIndex(), node.split().threshold(), len(nodes), len(nodes) + 1, 0.0))
-                nodes += [node.leftChild(), node.rightChild()]
-            else:
-                table.append((-1, 0.0, 0, 0, node.prediction() * weight))
-        feature, threshold, left, right, value = zip(*table)
-        trees.append((np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value)))
-    return trees
-
-
-def block_chances(trees: list[tuple[np.ndarray, ...]], features: np.ndarray) -> np.ndarray:
-    """Probability of belonging to the article for each block."""
-    rows, score = np.arange(len(features)), np.zeros(len(features))
-    for feature, threshold, left, right, value in trees:
-        node = np.zeros(len(features), np.int64)
-        while (feature[node] >= 0).any():
-            inner = feature[node] >= 0
-            step = np.where(features[rows, feature[node]] <= threshold[node], left[node], right[node])
-            node = np.where(inner, step, node)
-        score += value[node]
-    return np.clip(1 / (1 + np.exp(-2 * score)), 1e-4, 1 - 1e-4)
+    return flat_trees(model)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -279,7 +275,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def block(htmls: pa.Array) -> list[pa.Array]:
         found = [Page(h or "") for h in htmls.to_pylist()]
         features = [p.features() for p in found]
-        chances = block_chances(trees.value, np.concatenate(features)) if found else np.zeros(0)
+        chances = tree_chances(trees.value, np.concatenate(features)).clip(1e-4, 1 - 1e-4) if found else np.zeros(0)
         out, at = [], 0
         for page, rows in zip(found, features):
             out.append(page.text(page.article(chances[at:at + len(rows)])))

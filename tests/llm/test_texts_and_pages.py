@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from array import array
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates
 from martflow.llm import jobs
-from martflow.llm.language_id import identify_languages, text_evidence, train_trigrams
+from martflow.llm.language_id import identify_languages, text_evidence, text_of_markup, train_trigrams
 from martflow.llm.line_templates import drop_recurring_lines
-from martflow.llm.main_text import extract_main_text
+from martflow.llm.main_text import Page, extract_main_text
 from martflow.llm.sentencepiece_bpe import encode_and_decode
 from martflow.llm.toxicity import score_toxicity
 from martflow.llm.url_reputation import judge_urls
@@ -64,6 +66,38 @@ def test_language_falls_back_on_host_and_markup(spark):
     assert languages == ["de", "en"] and got[0] == got[60] == "de" and got[30] == got[61] == "en"
 
 
+def test_languages_without_any_known_one(spark):
+    rows = spark.createDataFrame([(1, "some text", None, "a.com", "x"), (2, None, "en", None, "y")], "id int, text string, declared string, host string, prior string")
+    languages, model = train_trigrams(spark.createDataFrame([("text", None), (None, "en")], "text string, lang string"))
+    got = identify_languages(text_evidence(rows, model, markup=True), languages).orderBy("id").collect()
+    assert languages == [] and [(r.host, r.prior, r.language, r.probability) for r in got] == [("a.com", "x", None, None), (None, "y", None, None)]
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    languages, model = train_trigrams(spark.createDataFrame([("the cat " * 9, "en"), ("der hund " * 9, "de")], "text string, lang string"))
+    rows = spark.createDataFrame([("the cat", None, "", 1, 2, "?")], "text string, declared string, host string, domain int, prior int, language string")
+    got = identify_languages(text_evidence(rows, model, markup=False), languages).first()
+    assert (got.host, got.domain, got.prior, got.language) == ("", 1, 2, "en")
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<b>x</i>", "<nav>x", "<b>x<p></p>", "<svg>x", "<!--", "<b '>'", "<li>x", "<script>"])
+def test_page_parsing_takes_time_in_proportion(unit):
+    def seconds(size):
+        html, start = unit * (size // len(unit)), time.process_time()
+        page = Page(html)
+        page.text(page.article(np.full(len(page.features()), 0.5)))
+        text_of_markup(html)
+        return time.process_time() - start
+    seconds(1 << 14)
+    assert seconds(1 << 20) < 10  # a pass for each element would take minutes
+
+
+def test_unclosed_markup():
+    assert Page("a<p>b<!-- c <p>d").text([True] * 3) == "a\nb"
+    assert Page('<p title="a>b">c</p><p title="d>e').text([True] * 3) == "c\ne"
+    assert text_of_markup("<nav>a</nav >b<script>c<i>d</i> &amp; e").split() == ["b", "c", "d", "e"]
+
+
 def test_urls(spark):
     pages = [(1, "https://A.Net/x?y"), (2, "http://example.net/en/1#t"), (3, "http://x.org/fr/"), (4, None), (5, "nothing"),
              (6, "http://bad.com/a"), (7, "http://net"), (8, "http://xnet/en/")] + [(k, "http://bad.com/b") for k in range(10, 60)]
@@ -78,6 +112,37 @@ def test_urls(spark):
     assert got[200][3] == "block" and got[201][3] == "allow"
 
 
+def reputations(outcomes, prior=0.05):
+    """Lower bound of each host's share of bad pages, level by level in plain Python."""
+    split = lambda host: (host.split(".")[-1], ".".join(host.split(".")[-2:]), host)
+    sums = [{}, {}, {}]
+    for host, bad in outcomes:
+        for level, key in enumerate(split(host)):
+            n, x = sums[level].get(key, (0, 0))
+            sums[level][key] = (n + (bad is not None), x + (bad or 0))
+    known = [bad for _, bad in outcomes if bad is not None]
+    above = {None: (sum(known) + prior) / (len(known) + 1)}
+    for level, members in enumerate(sums):
+        parent = {key: above[None if not level else ".".join(key.split(".")[-level:])] for key in members}
+        noise = {key: m * (1 - m) for key, m in parent.items()}
+        weight = sum(n * (n - 1) * noise[key] for key, (n, _) in members.items())
+        rho = sum((x - n * parent[key]) ** 2 - n * noise[key] for key, (n, x) in members.items()) / weight if weight else 0
+        rho = min(1, max(0, rho))
+        above = {key: (rho * x + (1 - rho) * parent[key]) / max(rho * n + 1 - rho, 1e-12) if n else parent[key] for key, (n, x) in members.items()}
+    return {key: m - 1.645 * (max(0, m * (1 - m)) * rho / (rho * members[key][0] + 1)) ** 0.5 for key, m in above.items()}
+
+
+def test_reputations_match_plain_python(spark):
+    rng = random.Random(9)
+    share = {f"{sub}{site}.{end}": rng.random() ** 3 for sub in ("", "a.", "b.") for site in ("x", "y", "z", "q") for end in ("com", "info")}
+    pages = [(k, host := rng.choice(sorted(share)), int(rng.random() < share[host]) if rng.random() < 0.7 else None) for k in range(900)]
+    got = judge_urls(spark.createDataFrame([(k, f"http://{host}/") for k, host, _ in pages], "page_id long, url string"),
+                     spark.createDataFrame([(k, bad) for k, _, bad in pages], "page_id long, bad int")).collect()
+    low = reputations([(host, bad) for _, host, bad in pages])
+    assert {r.host: r.host_bad_share_low for r in got} == pytest.approx(low)
+    assert {r.verdict for r in got} == {"allow", "block"} and all((r.verdict == "block") == (low[r.host] > 0.5) for r in got)
+
+
 def test_urls_without_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.com/"), (None, None)], "page_id long, url string")
     rows = judge_urls(pages, spark.createDataFrame([], "page_id long, bad int")).collect()
