@@ -2,8 +2,9 @@
 
 A line's place in the tree is given by its number of tokens and its first tokens, with
 tokens that hold digits taken as variable.  Below such a leaf, a token stays part of the
-template where many documents have it at that position; other tokens are variable
-fields.  A template that many different documents use is boilerplate, and its lines go.
+template where a good share of the leaf's documents have it at that position; other tokens
+are variable fields.  A line that recurs as it stands is a template of its own.  A template
+that many different documents use is boilerplate, and its lines go.
 
 Edited copies of one document share all their lines without any of them being
 boilerplate.  So the texts that use a template are compared by what else they hold, and
@@ -84,13 +85,19 @@ def copied_lines(sketches: DataFrame, min_words: int) -> DataFrame:
     return uses.join(others.select("template", "text_key"), ["template", "text_key"]).select("text_key", "position")
 
 
-def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3,
+def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: int = 3, fixed_share: float = 0.25,
                          constant: float = 0.5, copied_words: int = 10) -> DataFrame:
     """Remove lines whose template at least ``min_documents`` different texts use.
 
-    ``depth`` leading tokens and the token count choose the leaf.  All lines that are not
-    blank count, however short or long they are; at least the share ``constant`` of a
-    template's tokens must be fixed.
+    Short lines recur by chance as a corpus grows, so a template of n tokens must also stand
+    in one of 10**(n + 1) documents: "Thanks." in one of a hundred, a line of eight
+    tokens in ``min_documents`` of up to 10**10.
+
+    ``depth`` leading tokens and the token count choose the leaf.  A token is fixed if at
+    least ``min_documents`` texts and the share ``fixed_share`` of those in the leaf have it
+    in its place, so a field with few or many values is variable in a corpus of any size.
+    All lines that are not blank count, however short or long they are; at least the share
+    ``constant`` of a template's tokens must be fixed.
     Texts that are alike apart from the template count once, so copies of one document,
     edited or not, make none of its lines boilerplate.  A line of ``copied_words`` words or
     more that fewer texts share word for word stays in one of them and its near copies.  A text made of recurring lines only is left whole: it is for a
@@ -109,31 +116,41 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
     lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
 
     leaves = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
-    leaves = stored(leaves.select("leaf"), "template-leaves")
+    leaves = stored(leaves.withColumnRenamed("count", "leaf_texts"), "template-leaves")
     lines = lines.join(leaves, "leaf").withColumn("line", F.xxhash64("leaf", "tokens"))
     shared = stored(lines, "template-lines")
 
     # Different lines are looked at once, with the number of texts that have them.  Lines and
     # their tokens move as hashes: a long line has many tokens.
     texts = shared.select("line", "text_key").distinct().groupBy("line").agg(F.count("*").alias("texts"))
-    whole = shared.select("line", "leaf", "tokens").dropDuplicates(["line"]).join(texts, "line")
-    fields = whole.select("line", "leaf", "texts", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+    whole = shared.select("line", "leaf", "leaf_texts", "tokens").dropDuplicates(["line"]).join(texts, "line")
+    whole = stored(whole.withColumn("size", F.size("tokens")), "different-lines")
+    fields = whole.select("line", "leaf", "leaf_texts", "texts", "size", F.posexplode("tokens").alias("place", "token"))
     fields = fields.where(F.col("token") != FIELD).withColumn("field", F.xxhash64("leaf", "place", "token"))
-    common = fields.groupBy("field").agg(F.sum("texts").alias("uses")).where(F.col("uses") >= min_documents)
-    fixed = fields.select("field", "line", "size").join(common.select("field"), "field")
+    common = fields.groupBy("field").agg(F.sum("texts").alias("uses"), F.max("leaf_texts").alias("leaf_texts"))
+    common = common.where((F.col("uses") >= min_documents) & (F.col("uses") >= fixed_share * F.col("leaf_texts")))
+    itself = F.col("texts") >= min_documents
+    fixed = fields.where(~itself).select("field", "line", "size").join(common.select("field"), "field")
     templates = fixed.groupBy("line", "size").agg(F.array_sort(F.collect_list("field")).alias("template"))
     # Stored, so that the join below starts from a plain small table and a line that very
     # many texts have can be split over tasks.
     templates = templates.where(F.size("template") >= constant * F.col("size"))
-    templates = stored(templates.select("line", F.xxhash64("template").alias("template")), "line-templates")
-    lines = shared.select("line", "text_key", "position").join(templates, "line").select("text_key", "position", "template")
+    templates = templates.select("line", F.xxhash64("template").alias("template"), "size")
+    words = F.size(F.filter("tokens", lambda token: token != FIELD))
+    alike = whole.where(itself & (words >= constant * F.col("size"))).select("line", F.col("line").alias("template"), "size")
+    templates = stored(templates.unionByName(alike), "line-templates")
+    lines = shared.select("line", "text_key", "position").join(templates, "line").select("text_key", "position", "template", "size")
     lines = stored(lines.distinct(), "template-uses")
-    often = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= min_documents)
-    lines = stored(lines.join(often.select("template"), "template"), "frequent-template-uses")
+    often = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), F.max("size").alias("size"))
+    chance = documents.select(F.count("*").cast("double")).scalar() * F.pow(F.lit(0.1), F.col("size") + 1)
+    often = often.withColumn("least", F.greatest(F.lit(float(min_documents)), chance)).where("texts >= least")
+    # Stored like the templates above, so that a very frequent one can be split as well.
+    often = stored(often.select("template", "least"), "frequent-templates")
+    lines = stored(lines.join(often, "template").select("text_key", "position", "template"), "frequent-template-uses")
     sketches = stored(line_sketches(keyed.select("text_key", text.alias("text"))), "line-sketches")
     families = text_families(lines, sketches)
     recurring = families.groupBy("template").agg(F.count_distinct("family").alias("families"))
-    recurring = recurring.where(F.col("families") >= min_documents).select("template")
+    recurring = stored(recurring.join(often, "template").where("families >= least").select("template"), "recurring-templates")
     drops = lines.join(recurring, "template").select("text_key", "position").unionByName(copied_lines(sketches, copied_words))
     drops = drops.groupBy("text_key").agg(F.collect_set("position").alias("dropped"))
     drops = stored(drops, "template-drops")

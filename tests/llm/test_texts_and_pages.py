@@ -190,6 +190,23 @@ def test_short_lines_recur_too(spark):
     assert got == {k: f"\r\n{text}\n{k}" for k, text in own.items()}
 
 
+@pytest.mark.parametrize("values, copies", [(5, 1), (40, 1), (12, 12)])
+def test_variable_fields_are_variable_at_any_size(spark, values, copies):
+    rng = random.Random(7)
+    names, days = ([f"{part}{w}" for w in prose(rng, values)] for part in ("N", "D"))
+    own = {k: " ".join(prose(rng, 25)) for k in range(values * values * copies)}
+    rows = [(k, f"{text}\nThis was posted by {names[k % values]} on {days[k // values % values]}") for k, text in own.items()]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == own
+
+
+def test_a_short_line_needs_a_share_of_the_documents(spark):
+    rng = random.Random(8)
+    rows = [(k, " ".join(prose(rng, 12)) + ("\nThanks." if k < 15 else "") + ("\nAll rights reserved here" if k % 100 == 0 else "")) for k in range(2000)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum("Thanks." in r.text for r in got) == 15 and not any("rights" in r.text for r in got)
+
+
 def test_copied_passage_stays_once(spark):
     rng = random.Random(5)
     passage = " ".join(prose(rng, 60))
