@@ -1,13 +1,15 @@
 """Toxic texts by compression distance: which dictionary shortens a text more.
 
-One zstandard dictionary is trained on ordinary text and one on the wording that sets
-toxic texts apart.  Windows of a text are compressed with the ordinary dictionary alone
-and with both; where toxic wording occurs, the second length is smaller.  A logistic
-model calibrates the differences of all windows to a probability.
+One zstandard dictionary is trained on ordinary texts, the other on excerpts of toxic
+texts: places with words that ordinary texts lack.  The toxic dictionary also ends in the
+ordinary one's content, so that a window of text compresses alike with both unless it has
+toxic wording.  A logistic model calibrates the differences in the lengths of all windows
+to a probability.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -19,46 +21,40 @@ from pyspark.sql import functions as F
 from martflow.llm.tables import stored
 from martflow.llm.text_blocks import add_text_columns
 
-WINDOW_BYTES = 100
-OVERLAP_BYTES = 8
+WINDOW_BYTES = 50
+OVERLAP_BYTES = 12
 ORDINARY_BYTES = 30_000
-TOXIC_BYTES = 2_000
+TOXIC_BYTES = 1_000
 # For each label, at most so many texts and pieces of them are learnt from.
 SAMPLE_TEXTS = 5_000
 SAMPLE_PIECES = 5_000
 PIECE_CHARS = 2_000
 
+_WORD = re.compile(r"[^\W\d_]+")
 _RARE = 15.0
-_VARIED = 0.25
-_LENGTHS = range(4, 8)
+_VARIED = 0.5
+_LEAST = 5
 
 
-def _parts(word: str) -> set[str]:
-    return {word[i:i + n] for n in _LENGTHS for i in range(len(word) - n + 1)}
+def toxic_excerpts(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Places of toxic texts with a word that is far more frequent there than in ordinary ones.
 
-
-def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Words of toxic texts with a part that is far more frequent there than in ordinary ones.
-
-    Compares the shares of texts with each part of 4 to 7 letters, with the toxic share
-    taken two standard deviations low.  A part must also follow many different words:
-    one that always follows the same few comes from copies of a passage.
+    Compares the shares of texts with each word, with the toxic share taken two standard
+    deviations low.  A word must also follow many different words: one that mostly
+    follows the same few comes from copies of a passage.
     """
-    counts = []
-    for texts in (toxic, ordinary):
-        found: Counter[str] = Counter()
-        for t in texts:
-            found.update(set().union(*map(_parts, set(t.split()))))
-        counts.append(found)
+    counts = [Counter(word for t in texts for word in set(_WORD.findall(t))) for texts in (toxic, ordinary)]
     level = _RARE * len(toxic) / max(1, len(ordinary))
-    after: dict[str, set[str]] = {p: set() for p, n in counts[0].items() if n - 2 * n ** 0.5 > level * (counts[1][p] + 1)}
+    telling = {w for w, n in counts[0].items() if n >= _LEAST and n - 2 * n ** 0.5 >= level * (counts[1][w] + 1)}
+    uses, before = Counter(), {w: set() for w in telling}
     for t in toxic:
-        words = t.split()
-        for before, word in zip(["", *words], words):
-            for p in _parts(word) & after.keys():
-                after[p].add(before)
-    telling = {p for p, words in after.items() if len(words) > _VARIED * counts[0][p]}
-    return [w.strip(".,;:!?") for t in toxic for w in t.split() if not telling.isdisjoint(_parts(w))]
+        words = _WORD.findall(t)
+        for last, word in zip(["", *words], words):
+            if word in telling:
+                uses[word] += 1
+                before[word].add(last)
+    telling = {w for w in telling if len(before[w]) > _VARIED * uses[w]}
+    return [t[max(0, m.start() - 1):m.end() + 1] for t in toxic for m in _WORD.finditer(t) if m[0] in telling]
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
@@ -73,11 +69,8 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Dictionary contents for toxic wording and for ordinary text."""
-    rng = np.random.default_rng(5)
-    words = toxic_wording(toxic, ordinary)
-    mixed = [" ".join([words[k] for k in rng.integers(0, len(words), 8)]).encode() for _ in range(6000)] if words else []
     plain = [piece[k:k + 100] for piece in (t.encode() for t in ordinary) for k in range(0, len(piece), 400)]
-    return _train(mixed, TOXIC_BYTES), _train(plain, ORDINARY_BYTES)
+    return _train([e.encode() for e in toxic_excerpts(toxic, ordinary)], TOXIC_BYTES), _train(plain, ORDINARY_BYTES)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -96,7 +89,8 @@ def window_savings(documents: DataFrame, toxic: bytes, ordinary: bytes) -> DataF
     """Adds what the toxic dictionary saves in the windows of each text.
 
     ``saved_mean``, ``saved_top`` (mean of the best three windows) and ``saved_most``, in
-    bytes a window, and ``n_windows``.  Null and empty texts have one empty window.
+    bytes a window, ``n_windows``, and ``n_saving``, windows that save three bytes or more.
+    Null and empty texts have one empty window.
     """
     shared = documents.sparkSession.sparkContext.broadcast((toxic, ordinary))
     ready: list = []
@@ -113,18 +107,18 @@ def window_savings(documents: DataFrame, toxic: bytes, ordinary: bytes) -> DataF
             windows = [data[k:k + WINDOW_BYTES + OVERLAP_BYTES] for k in range(0, max(1, len(data)), WINDOW_BYTES)]
             saved = np.array([len(one(w)) - len(both(w)) for w in windows], np.float64)
             best = np.partition(saved, -min(3, len(saved)))[-3:]
-            out.append((saved.mean(), best.mean(), saved.max(), len(saved)))
-        columns = list(zip(*out)) or [()] * 4
-        return [pa.array(c, pa.float64()) for c in columns[:3]] + [pa.array(columns[3], pa.int64())]
+            out.append((saved.mean(), best.mean(), saved.max(), len(saved), int((saved >= 3).sum())))
+        columns = list(zip(*out)) or [()] * 5
+        return [pa.array(c, pa.float64()) for c in columns[:3]] + [pa.array(c, pa.int64()) for c in columns[3:]]
 
-    return add_text_columns(documents, "saved_mean double, saved_top double, saved_most double, n_windows long", block)
+    return add_text_columns(documents, "saved_mean double, saved_top double, saved_most double, n_windows long, n_saving long", block)
 
 
 def _features() -> list[Column]:
     size = F.log1p(F.col("n_windows").cast("double"))
     total = F.log1p(F.greatest(F.lit(0.0), F.col("saved_mean") * F.col("n_windows")))
     return [F.least(F.col("saved_mean"), F.lit(8.0)), F.least(F.col("saved_top"), F.lit(20.0)),
-            F.least(F.col("saved_most"), F.lit(20.0)), total, size]
+            F.least(F.col("saved_most"), F.lit(20.0)), total, size, F.log1p(F.col("n_saving").cast("double"))]
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -145,8 +139,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | N
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Only labelled rows that are not
     ``held_out`` (a condition on doc_id) are learnt from, at most ``SAMPLE_TEXTS`` texts
-    for each label, chosen by a hash.  Adds ``score`` (0 to 1) to the input columns; a null
-    text is scored as an empty one.  Without toxic or ordinary labels every score is the
+    for each label, chosen by a hash, and at most ``SAMPLE_PIECES`` pieces of them train each
+    dictionary.  Adds ``score`` (0 to 1) to the input columns, in place of one of that name;
+    a null text is scored as an empty one.  Without toxic or ordinary labels every score is the
     share of toxic ones (0 without labels).  Nothing is stored or shuffled but the sample.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
@@ -175,5 +170,5 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | N
         share = {k: totals[int(k)] / (rows[:, 0] == k).sum() for k in (0.0, 1.0)}
         *weights, constant = _fit(rows[:, 1:], rows[:, 0], np.where(rows[:, 0] == 1, share[1.0], share[0.0])).tolist()
         score = 1 / (1 + F.exp(-sum((w * f for w, f in zip(weights, features)), F.lit(constant))))
-    scored = window_savings(documents, toxic, ordinary).withColumn("score", score)
-    return scored.drop("saved_mean", "saved_top", "saved_most", "n_windows")
+    scored = window_savings(documents.select(F.struct(*(c for c in documents.columns if c.lower() != "score")).alias("given"), "text"), toxic, ordinary)
+    return scored.select("given.*", score.alias("score"))

@@ -41,8 +41,20 @@ def test_encoding_equals_the_library(spark):
 
 def test_toxicity_on_held_out_rows(spark, tables):
     scored = jobs.document_toxicity(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
-    right = scored.where("held_out").select(F.avg((F.col("predicted") == F.col("toxic")).cast("double"))).first()[0]
-    assert right >= 0.93
+    found = {tuple(r)[:2]: r[2] for r in scored.where("held_out").groupBy("toxic", "predicted").count().collect()}
+    toxic = found.get((1, 0), 0) + found[1, 1]
+    assert found[1, 1] >= 0.5 * toxic and found.get((0, 1), 0) <= 2
+
+
+def test_toxicity_keeps_all_columns(spark):
+    rng = random.Random(11)
+    rude = ["".join(rng.choices("qwxyz", k=7)) for _ in range(5)]  # made-up toxic words
+    rows = [(k, " ".join(prose(rng, 40) + ([rng.choice(rude)] + prose(rng, 3)) * 2 * (k % 4 == 0)), "n", 2.0) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_windows string, score double")
+    got = score_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")), F.col("doc_id") % 5 == 0).collect()
+    assert sorted((r.doc_id, r.text, r.n_windows) for r in got) == [r[:3] for r in rows]
+    held = [(r.doc_id % 4 == 0) == (r.score >= 0.5) for r in got if r.doc_id % 5 == 0]
+    assert sum(held) >= 0.95 * len(held)
 
 
 def test_toxicity_without_labels(spark):
