@@ -164,3 +164,31 @@ def event_period_label_audit(event_purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.coalesce(F.sum("n_purchases"), F.lit(0)).cast("bigint").alias("n_purchases"))
             .withColumn("counted", F.coalesce(counted, F.lit(False))))
+
+
+def event_spend_effect(event_purchases: DataFrame, game_purchases: DataFrame) -> DataFrame:
+    """Paying players and spending during each event and in equally many days before it.
+
+    An event lasts from the first to the last date of its rows labelled as during it; one
+    without such rows is left out.  Purchases count for every event whose days include
+    them, refunds negative.  They are summed per player and day before they meet the
+    days of the events.  ``change`` is null where nothing was spent before.
+    """
+    events = event_purchases.where(F.col("period") == PERIOD_DURING).groupBy("event_id").agg(
+        F.min("purchase_date").alias("event_start"), F.max("purchase_date").alias("event_end"))
+    first = F.date_sub("event_start", F.datediff("event_end", "event_start") + 1)
+    days = events.select("event_id", "event_start", F.explode(F.sequence(first, "event_end")).alias("day"))
+    days = days.select("event_id", "day", (F.col("day") >= F.col("event_start")).alias("during"))
+    spent = unique_purchases(game_purchases).groupBy(utc_date("purchase_ts").alias("day"), "player_id").agg(F.sum("amount").alias("amount"))
+
+    during, before = F.col("during"), ~F.col("during")
+    players = days.join(spent, "day").groupBy("event_id", "player_id").agg(
+        F.max(before.cast("int")).alias("players_before"), F.max(during.cast("int")).alias("players_during"),
+        F.sum(F.when(before, F.col("amount"))).alias("amount_before"), F.sum(F.when(during, F.col("amount"))).alias("amount_during"))
+    counts, amounts = ["players_before", "players_during"], ["amount_before", "amount_during"]
+    totals = players.groupBy("event_id").agg(*(F.sum(c).alias(c) for c in counts + amounts))
+    totals = events.join(totals, "event_id", "left").select(
+        "event_id", "event_start", "event_end", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
+        *(F.coalesce(c, F.lit(0)).cast("decimal(38,4)").alias(c) for c in amounts))
+    ratio = F.col("amount_during").cast("double") / F.col("amount_before").cast("double")
+    return totals.withColumn("change", F.when(F.col("amount_before") > 0, ratio - 1))

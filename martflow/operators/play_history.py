@@ -1,4 +1,4 @@
-"""Players' purchases and sessions in time order: last session, bursts, retention.
+"""Players' purchases and sessions in time order: last session, bursts, retention, players online.
 
 A player's events are looked at day by day first.  What a day passes on to the next is one
 small row, so even a player with a large share of all events is spread over many tasks.
@@ -78,3 +78,48 @@ def player_retention_by_cohort(player_sessions: DataFrame) -> DataFrame:
     # All players of a cohort are active in its first week, which has the most.
     size = F.max("n_players").over(Window.partitionBy("cohort_week"))
     return counts.select("cohort_week", "weeks_since", "n_players", size.alias("cohort_size"), (F.col("n_players") / size).alias("retention"))
+
+
+HOUR, SECOND = 3_600_000_000, 1_000_000  # in microseconds
+
+
+def players_online_by_hour(player_sessions: DataFrame) -> DataFrame:
+    """Players online in each UTC hour, the most at one moment, and their minutes online.
+
+    A session runs from its start for ``session_minutes``, the end not included; one
+    without a finite, positive length is left out.  Overlapping sessions of a player count
+    once.  Sessions are cut at full hours.  Comings and goings are then added up within each
+    second first, so that a busy hour is spread over many tasks.
+    """
+    begin = F.unix_micros("session_start")
+    length = F.round(F.col("session_minutes") * (60 * SECOND)).cast("bigint")
+    played = player_sessions.where("session_minutes > 0 and session_minutes < double('infinity')")
+    played = played.select("player_id", begin.alias("begin"), (begin + length).alias("end")).where("begin < end")
+    hours = F.sequence(_floor("begin", HOUR), _floor(F.col("end") - 1, HOUR), F.lit(HOUR))
+    parts = played.withColumn("hour", F.explode(hours)).groupBy("player_id", "hour", F.greatest("begin", "hour").alias("begin")).agg(
+        F.max(F.least("end", F.col("hour") + HOUR)).alias("end"))
+
+    # Of each session only the part after the end of all earlier ones is new.
+    earlier = Window.partitionBy("player_id", "hour").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("reached", F.max("end").over(earlier))
+    parts = parts.withColumn("begin", F.greatest("begin", "reached")).where("begin < end")
+    comes = F.struct(F.col("begin").alias("at"), F.lit(1).alias("change"), F.col("reached").isNull().cast("int").alias("players"),
+                     (F.col("end") - F.col("begin")).alias("online"))
+    goes = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("players"), F.lit(0).cast("bigint").alias("online"))
+    sums = [F.sum(c).alias(c) for c in ("change", "players", "online")]
+    moments = parts.select("hour", F.inline(F.array(comes, goes))).groupBy("hour", "at").agg(*sums)
+
+    moments = moments.withColumn("second", _floor("at", SECOND))
+    so_far = F.sum("change").over(Window.partitionBy("hour", "second").orderBy("at"))
+    seconds = moments.withColumn("peak", so_far).groupBy("hour", "second").agg(F.max("peak").alias("peak"), *sums)
+    before = F.sum("change").over(Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1))
+    seconds = seconds.withColumn("peak", F.col("peak") + F.coalesce(before, F.lit(0)))
+    return seconds.groupBy("hour").agg(
+        F.sum("players").alias("n_players"), F.max("peak").alias("peak_players"), (F.sum("online") / (60 * SECOND)).alias("player_minutes"),
+    ).select(F.timestamp_micros("hour").alias("hour_start"), "n_players", "peak_players", "player_minutes")
+
+
+def _floor(micros: Column | str, unit: int) -> Column:
+    """The last full ``unit`` at or before a time."""
+    micros = F.col(micros) if isinstance(micros, str) else micros
+    return micros - F.pmod(micros, F.lit(unit))

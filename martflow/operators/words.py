@@ -9,7 +9,7 @@ hash aggregate whose map-side step collapses frequent words before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII white-space characters that separate raw tokens.
@@ -86,6 +86,35 @@ def text_search_index(postings: DataFrame, text_lines: DataFrame) -> DataFrame:
     return postings.join(files, "word").select("word", "file_name", "n", "first_line_no", score.alias("score"))
 
 
+def word_pairs(text_lines: DataFrame) -> DataFrame:
+    """(first_word, second_word, n) for all normalised words that are neighbours in a line."""
+    kept = F.lower(F.regexp_replace(F.col("line"), NOT_ALNUM_OR_SEPARATOR, ""))
+    words = text_lines.select(F.filter(F.split(kept, WHITESPACE_RUN), lambda w: w != "").alias("words")).where(F.size("words") > 1)
+    pairs = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first_word"), F.slice("words", 2, F.size("words") - 1).alias("second_word"))
+    return words.select(F.inline(pairs)).toDF("first_word", "second_word").groupBy("first_word", "second_word").agg(F.count("*").alias("n"))
+
+
+def text_phrases(pairs: DataFrame, min_count: int = 2, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that follow each other more often than chance explains.
+
+    ``pairs`` are those of ``word_pairs``; they are read several times, so store them first.
+    ``score`` is the log-likelihood ratio of the pair against independent words; 10.83 is
+    passed by chance once in a thousand pairs.
+    """
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("row"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("column"))
+    total = pairs.select(F.sum("n").cast("double")).scalar()
+    found = pairs.where(F.col("n") >= min_count).join(firsts, "first_word").join(seconds, "second_word").withColumn("total", total)
+    n, row, column, every = (F.col(c) for c in ("n", "row", "column", "total"))
+
+    def part(seen: Column, of_row: Column, of_column: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * every / (of_row * of_column))).otherwise(0.0)
+
+    score = 2 * (part(n, row, column) + part(row - n, row, every - column) + part(column - n, every - row, column)
+                 + part(every - row - column + n, every - row, every - column))
+    return found.where(n * every > row * column).select("first_word", "second_word", "n", score.alias("score")).where(F.col("score") >= min_score)
+
+
 def word_count(text_lines: DataFrame, normalize: bool = True, min_count: int = 1) -> DataFrame:
     """(word, n) over all lines, normalised or raw, keeping words seen at least ``min_count`` times."""
     words = clean_words(text_lines) if normalize else raw_words(text_lines)

@@ -8,12 +8,15 @@ that write reports or tables put them below the session's shared folder
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.layouts import decimal_text
-from martflow.models import loss_lines, players, sales, win_rates
-from martflow.operators import approx, baskets, feed, games, joins, play_history, quality, ranking, retail, words
-from martflow.plans import feed_load, reports
+from martflow.models import churn, loss_lines, players, recommendations, sales, win_rates
+from martflow.operators import approx, baskets, feed, games, joins, play_history, quality, ranking, retail, store, words
+from martflow.plans import feed_load, reports, store_tables
 from martflow.session import fresh_dir
 from martflow.sources.keyvalue import read_lines, write_key_value
 from martflow.sources.tables import read_table, stream_table
@@ -313,6 +316,21 @@ def purchase_last_session(spark: SparkSession, base: str) -> DataFrame:
     return play_history.purchase_last_session(_t(spark, base, "game_purchases"), _t(spark, base, "player_sessions"))
 
 
+def players_online_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Players online in each hour, the most at one moment and their minutes online."""
+    return play_history.players_online_by_hour(_t(spark, base, "player_sessions"))
+
+
+def event_spend_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Paying players and spending during each event and in equally many days before it."""
+    return games.event_spend_effect(_t(spark, base, "event_purchases"), _t(spark, base, "game_purchases"))
+
+
+def text_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains."""
+    return words.text_phrases(reports.materialize(spark, words.word_pairs(_t(spark, base, "text_lines")), "word_pairs"))
+
+
 def player_retention_by_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Share of players who play again in each week after their first, by starting week."""
     return play_history.player_retention_by_cohort(_t(spark, base, "player_sessions"))
@@ -512,6 +530,29 @@ def streaming_purchase_bursts(spark: SparkSession, base: str) -> DataFrame:
     return play_history.purchase_bursts(sjobs.on_time(first))
 
 
+# Tables for other readers ---------------------------------------------------------------
+
+def store_datamart_load(spark: SparkSession, base: str) -> DataFrame:
+    """Split the order lines into customers, products, orders and lines; returns every settled attribute."""
+    return store_tables.load_store_datamart(spark, _t(spark, base, "order_lines"), fresh_dir(spark, "store_datamart"))
+
+
+def sales_restatement_report(spark: SparkSession, base: str) -> DataFrame:
+    """Daily sales per state that change once the feed's corrections and late orders are merged in."""
+    changes = store.sales_restatement(_t(spark, base, "order_lines"), order_lines_upsert(spark, base))
+    return reports.materialize(spark, changes, "sales_restatement")
+
+
+def order_lines_for_publication(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with customers behind codes and places that at least five customers share.
+
+    ``PUBLICATION_SECRET`` in the environment keeps the codes the same from run to run;
+    without it every run makes its own secret.
+    """
+    secret = os.environ.get("PUBLICATION_SECRET") or secrets.token_hex(32)
+    return store_tables.publish_order_lines(spark, _t(spark, base, "order_lines"), fresh_dir(spark, "publication"), secret)
+
+
 # Models -------------------------------------------------------------------------------
 
 def loss_line_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -542,3 +583,13 @@ def character_win_rate_model(spark: SparkSession, base: str) -> DataFrame:
 def sales_forecast_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Weekly sales expected in each product category over the eight weeks from 2024-11-04."""
     return sales.sales_forecast_by_category(_t(spark, base, "order_lines"))
+
+
+def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet, learnt from all purchases."""
+    return recommendations.product_recommendations(_t(spark, base, "order_lines"))
+
+
+def player_churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each active player stays away for the four weeks from 2024-06-03."""
+    return churn.player_churn_risk(_t(spark, base, "player_sessions"))
