@@ -5,7 +5,8 @@ of the given length first picks an anchor: the piece within it that has the smal
 hash.  Equal strings pick equal anchors, so only text around anchors that occur several
 times can repeat.  There, suffixes are sorted by a merge sort whose comparisons find the
 common prefix of two suffixes by binary search over prefix hashes; neighbours that share
-the whole length are repeats, confirmed byte by byte.
+the whole length are repeats, confirmed byte by byte.  Where more than two stretches of
+text seem to be the same, two are sorted and the others compared with the first.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.tables import stored
@@ -26,6 +27,10 @@ ANCHOR = 128
 # Text around anchors in one task, and members of one anchor that meet in one task.
 TASK_BYTES = 4 << 20
 TASK_MEMBERS = 5_000
+# Keys that may be broadcast because each has a large share of all rows.
+HOT_KEYS = 1_000
+# Of runs that look alike: the two that are sorted, and the others.
+FIRST, LAST, OTHER = range(3)
 
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -33,6 +38,11 @@ _VALUES = np.random.default_rng(41).integers(1, 2**63, 256, dtype=np.uint64)
 _POSITION_BITS = 28
 
 
+def text_key(text: str) -> Column:
+    """The SHA-256 of a text, as bytes."""
+    return F.unhex(F.sha2(text, 256))
+
+
 class PrefixHashes:
     """Polynomial hashes (modulo 2**64) of all prefixes of some bytes: any substring's hash in one step."""
 
@@ -146,55 +156,85 @@ def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, new + 1)].tolist(), (starts[np.append(new, len(starts) - 1)] + length).tolist()))
 
 
+def _join_frequent(rows: DataFrame, keyed: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Inner join with a table that has each key once, and in ``uses`` about how many of ``total`` rows have it.
+
+    Fewer than HOT_KEYS keys can each have over a HOT_KEYS-th of all rows.  Those few are
+    broadcast, so that their rows need not meet in one task.
+    """
+    often = F.col("uses") * HOT_KEYS > total
+    hot = F.broadcast(keyed.where(often))
+    return rows.join(hot, on).unionByName(rows.join(hot.select(*on), on, "left_anti").join(keyed.where(~often), on))
+
+
 def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Covered byte ranges of each text that has repeats: ``text_key`` and ``spans``.
 
-    Equal texts have one key, the xxhash64 of the text.
+    Equal texts have one key, the SHA-256 of the text.
     """
     anchor = min(ANCHOR, max(1, length // 2))
-    keyed = documents.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= length)
+    keyed = documents.select(text_key("text").alias("text_key"), "text").where(F.octet_length("text") >= length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1), 1 << 20):
-                keys = batch.column(0).slice(row, len(offsets) - 1).to_numpy()
                 found = [anchor_runs(data[a:b], length, anchor) for a, b in zip(offsets[:-1], offsets[1:])]
                 anchors, whole, first, count = (np.concatenate(x) for x in zip(*found))
+                keys = batch.column(0).take(pa.array(row + np.repeat(np.arange(len(found)), [len(f[2]) for f in found])))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchors.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.repeat(keys, [len(f[2]) for f in found])),
+                    pa.array(anchors.view(np.int64)), pa.array(whole.view(np.int64)), keys,
                     pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))], ["anchor", "whole", "text_key", "start", "n"])
 
-    runs = stored(keyed.mapInArrow(cut, "anchor long, whole long, text_key long, start int, n int"), "anchor-runs")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("uses"), (F.min("whole") != F.max("whole")).alias("mixed")).where("uses > 1")
-    runs = stored(runs.join(repeated.select("anchor", "mixed"), "anchor"), "repeated-anchors")
-    distinct = runs.groupBy("anchor", "whole", "mixed").agg(F.count("*").alias("uses"), F.min(F.struct("text_key", "start", "n")).alias("one"))
-    distinct = stored(distinct, "distinct-runs")
-    # All of a run repeats where another run covers the same text.
-    entire = runs.join(distinct.where("uses > 1").select("anchor", "whole"), ["anchor", "whole"])
-    entire = entire.select("text_key", F.struct(F.col("start").alias("start"), (F.col("start") + F.col("n") + length - 1).alias("end")).alias("span"))
-
-    # Of the others one each is compared with the rest of its anchor's runs.
-    members = distinct.where("mixed").groupBy("anchor").agg(F.ceil(F.count("*") / TASK_MEMBERS).cast("int").alias("parts"), F.count("*").alias("n"))
-    members = stored(members, "anchor-members")
-    total = members.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
-    tasks = int(total * (length + 150) // TASK_BYTES) + 1
-    wanted = distinct.where("mixed").select("one.*", "anchor", "uses").groupBy("text_key").agg(
-        F.collect_list(F.struct("anchor", "start", "n", "uses")).alias("runs"))
+    runs = stored(keyed.mapInArrow(cut, "anchor long, whole long, text_key binary, start int, n int"), "anchor-runs")
+    repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated-anchors")
+    runs = _join_frequent(runs, repeated, ["anchor"], runs.count()).groupBy("anchor", "whole", "text_key", "start", "n")
+    runs = stored(runs.agg(F.count("*").alias("copies")), "repeated-runs")
+    total = runs.count()
+
+    # Of runs that seem to cover the same text two are sorted among all of their anchor.
+    place = F.struct("text_key", "start", "n")
+    alike = runs.groupBy("anchor", "whole").agg(F.count("*").alias("uses"), F.min(place).alias("first"), F.max(place).alias("last"))
+    alike = stored(alike, "like-runs")
+    members = F.sum(F.least("uses", F.lit(2)))
+    anchors = alike.groupBy("anchor").agg(members.alias("uses"), F.ceil(members / TASK_MEMBERS).cast("int").alias("parts")).where("uses > 1")
+    anchors = stored(anchors, "anchor-members")
+    tasks = int((anchors.agg(F.sum(F.col("uses") * F.col("parts"))).first()[0] or 0) * (length + 150) // TASK_BYTES) + 1
+    kinds = F.array(F.struct(F.col("first").alias("place"), F.lit(FIRST).alias("kind")), F.struct(F.col("last").alias("place"), F.lit(LAST).alias("kind")))
+    pairs = alike.select("anchor", "whole", F.col("uses").alias("like"), F.inline(F.when(F.col("uses") > 1, kinds).otherwise(F.slice(kinds, 1, 1))))
+    pairs = _join_frequent(pairs, anchors, ["anchor"], total).select("anchor", "whole", "like", "parts", "kind", "place.*")
+    # The others are compared with the first one.
+    others = _join_frequent(runs, alike.where("uses > 2"), ["anchor", "whole"], total).where((place != F.col("first")) & (place != F.col("last")))
+    others = others.select("anchor", "whole", F.col("uses").alias("like"), F.lit(0).alias("parts"), F.lit(OTHER).alias("kind"), "text_key", "start", "n")
+    wanted = pairs.unionByName(others).groupBy("text_key").agg(F.collect_list(F.struct("anchor", "whole", "like", "parts", "kind", "start", "n")).alias("runs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             for k in range(batch.num_rows):
-                text = (batch.column(1)[k].as_py() or "").encode()
+                key = batch.column(0)[k].as_py()
+                if key == last:  # a copy of the text before it
+                    continue
+                last, text = key, batch.column(1)[k].as_py().encode()
                 rows = pa.RecordBatch.from_struct_array(batch.column(2)[k].values)
-                ends = [text[s:s + n + length - 1] for s, n in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist())]
-                keys = pa.array(np.full(len(ends), batch.column(0)[k].as_py()), pa.int64())
-                yield pa.RecordBatch.from_arrays([keys, *rows.columns, pa.array(ends, pa.binary())], ["text_key", "anchor", "start", "n", "uses", "around"])
+                around = [text[s:s + n + length - 1] for s, n in zip(rows["start"].to_pylist(), rows["n"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(around), pa.binary()), *rows.columns, pa.array(around, pa.binary())],
+                                                 ["text_key", *rows.schema.names, "around"])
+
+    around = stored(keyed.join(wanted, "text_key").select("text_key", "text", "runs").mapInArrow(
+        read, "text_key binary, anchor long, whole long, like long, parts int, kind int, start int, n int, around binary"), "around-anchors")
+    first = around.where((F.col("kind") == FIRST) & (F.col("like") > 2)).dropDuplicates(["anchor", "whole"])
+    first = first.select("anchor", "whole", F.col("like").alias("uses"), F.col("parts").alias("_parts"), F.col("around").alias("_first"))
+    others = _join_frequent(around.where(F.col("kind") == OTHER), first, ["anchor", "whole"], total)
+    same = F.col("around") == F.col("_first")
+    others = stored(others.select("text_key", "anchor", "start", "n", F.col("_parts").alias("parts"), F.when(~same, F.col("around")).alias("around")), "compared-runs")
+    entire = runs.where("copies > 1").select("text_key", "start", "n").unionByName(others.where("around is null").select("text_key", "start", "n"))
+    entire = entire.select("text_key", F.struct(F.col("start").alias("start"), (F.col("start") + F.col("n") + length - 1).alias("end")).alias("span"))
 
-    around = keyed.join(wanted, "text_key").select("text_key", "text", "runs").mapInArrow(
-        read, "text_key long, anchor long, start int, n int, uses long, around binary")
-    around = around.join(members.select("anchor", "parts"), "anchor").withColumn("part", F.pmod(F.xxhash64("text_key", "start"), F.col("parts")).cast("int"))
-    around = around.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    around = around.withColumn("task", F.pmod(F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other")), F.lit(tasks)))
+    # Runs that only their hashes made alike are sorted too.
+    sort = around.where(F.col("kind") != OTHER).select(*others.columns).unionByName(others.where("around is not null"))
+    sort = sort.withColumn("part", F.pmod(F.xxhash64("text_key", "start"), F.col("parts")).cast("int"))
+    sort = sort.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sort = sort.withColumn("task", F.pmod(F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other")), F.lit(tasks)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["text_key", "start"])
@@ -213,8 +253,8 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 out += [(keys[k], a, b) for a, b in _spans(found[part] + shift[k], length)]
         return pd.DataFrame(out, columns=["text_key", "start", "end"])
 
-    partly = around.select("task", "text_key", "start", "n", "around").groupBy("task").applyInPandas(compare, "text_key long, start int, end int")
-    spans = entire.unionByName(partly.select("text_key", F.struct("start", "end").alias("span")))
+    sorted_runs = sort.select("task", "text_key", "start", "n", "around").groupBy("task").applyInPandas(compare, "text_key binary, start int, end int")
+    spans = entire.unionByName(sorted_runs.select("text_key", F.struct("start", "end").alias("span")))
     return stored(spans.groupBy("text_key").agg(F.collect_set("span").alias("spans")), "repeated-spans")
 
 
@@ -231,7 +271,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     documents = documents.drop("n_bytes", "n_removed", "removed", "kept_bytes", "text_key", "spans")
     documents = documents.withColumn("text", F.col("text").cast("string"))
     spans = find_repeats(documents, length)
-    joined = documents.withColumn("text_key", F.xxhash64("text")).join(spans, "text_key", "left").drop("text_key")
+    joined = documents.withColumn("text_key", text_key("text")).join(spans, "text_key", "left").drop("text_key")
     # Spans in order, those that overlap or touch joined.
     merged = F.expr("""aggregate(array_sort(spans), cast(array() as array<struct<start: int, end: int>>), (a, x) -> case
         when size(a) > 0 and x.start <= element_at(a, -1).end then concat(slice(a, 1, size(a) - 1),

@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from martflow.llm import repeated_passages
 from martflow.llm.components import connected_components
 from martflow.llm.decontamination import benchmark_hits
 from martflow.llm.embedding_links import link_embeddings
 from martflow.llm.near_duplicates import near_duplicate_groups
-from martflow.llm.repeated_passages import remove_repeats, repeated_starts
+from martflow.llm.repeated_passages import anchor_runs, remove_repeats, repeated_starts
 
 
 def _texts():
@@ -67,16 +69,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicate_groups(_documents(spark).limit(0)).count() == 0
 
 
-def test_repeats_match_brute_force(spark):
-    texts = [(t or "").encode() for _, t in _texts()]
+def _without_repeats(texts, length):
     seen: dict[bytes, int] = {}
     for data in texts:
-        for k in range(len(data) - 59):
-            seen[data[k:k + 60]] = seen.get(data[k:k + 60], 0) + 1
-    want = []
+        for k in range(len(data) - length + 1):
+            seen[data[k:k + length]] = seen.get(data[k:k + length], 0) + 1
     for data in texts:
-        cut = {j for k in range(len(data) - 59) if seen[data[k:k + 60]] > 1 for j in range(k, k + 60)}
-        want.append((len(data), len(cut), bytes(b for j, b in enumerate(data) if j not in cut)))
+        cut = {j for k in range(len(data) - length + 1) if seen[data[k:k + length]] > 1 for j in range(k, k + length)}
+        yield len(data), len(cut), bytes(b for j, b in enumerate(data) if j not in cut)
+
+
+@pytest.mark.parametrize("case", ["as it is", "large input", "hashes collide"])
+def test_repeats_match_brute_force(spark, monkeypatch, case):
+    if case == "large input":  # many tasks, and no key frequent enough to be broadcast
+        monkeypatch.setattr(repeated_passages, "TASK_MEMBERS", 3)
+        monkeypatch.setattr(repeated_passages, "TASK_BYTES", 5_000)
+        monkeypatch.setattr(repeated_passages, "HOT_KEYS", 1)
+    if case == "hashes collide":
+        monkeypatch.setattr(repeated_passages, "anchor_runs", lambda *args, found=anchor_runs: (lambda a, w, f, n: (a, w * 0, f, n))(*found(*args)))
+    want = _without_repeats([(t or "").encode() for _, t in _texts()], 60)
     got = [(r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in remove_repeats(_documents(spark), 60).collect()]
     assert sorted(got) == sorted(want)
 
