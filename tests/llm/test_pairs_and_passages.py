@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from martflow.llm import repeated_passages
+from martflow.llm import decontamination, embedding_links, near_duplicates, repeated_passages
 from martflow.llm.components import connected_components
 from martflow.llm.decontamination import benchmark_hits
 from martflow.llm.embedding_links import link_embeddings
@@ -16,6 +16,15 @@ from martflow.llm.near_duplicates import near_duplicate_groups
 from martflow.llm.repeated_passages import anchor_runs, remove_repeats, repeated_starts
 
 
+@pytest.fixture(params=["as it is", "large input"])
+def work(request, monkeypatch):
+    """Also runs a test with the work cut into as many pieces as a very large input would need."""
+    if request.param == "large input":
+        monkeypatch.setattr(decontamination, "PASS_WORDS", 2)
+        monkeypatch.setattr(embedding_links, "SLICE_ROWS", 8)
+        monkeypatch.setattr(near_duplicates, "TASK_WEIGHT", 50)
+
+
 def _texts():
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(1, 5)))
@@ -55,7 +64,7 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_near_duplicates_match_brute_force(spark):
+def test_near_duplicates_match_brute_force(spark, work):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
@@ -99,7 +108,7 @@ def test_suffix_sort_finds_all_repeats_of_periodic_text():
     assert repeated_starts(data, starts, 20).tolist() == [k for k in starts if strings.count(strings[k]) > 1]
 
 
-def test_benchmark_hits_exact_and_near(spark):
+def test_benchmark_hits_exact_and_near(spark, work):
     items = spark.createDataFrame([(1, "alpha beta gamma delta"), (2, "Beta, gamma"), (3, None), (None, "omega"), (4, "...")],
                                   "item_id long, text string")
     docs = spark.createDataFrame([(1, "x alpha BETA gamma; delta y"), (2, "alpha beta omega"), (3, None), (4, "alpha beta x gamma delta"),
@@ -111,7 +120,7 @@ def test_benchmark_hits_exact_and_near(spark):
     assert benchmark_hits(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_embedding_links_match_brute_force(spark):
+def test_embedding_links_match_brute_force(spark, work):
     rng = np.random.default_rng(2)
     centre = rng.standard_normal((6, 32))
     rows = [(i, (centre[i % 6] + 0.25 * rng.standard_normal(32)).tolist()) for i in range(90)]
