@@ -131,3 +131,23 @@ def test_embedding_links_match_brute_force(spark, work):
     want = _groups(links, [i for i, _ in rows])
     for r in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect():
         assert (r.n_links, r.component_id) == (sum(a == r.vec_id for a, _ in links), want[r.vec_id])
+
+
+def test_embedding_slices_are_not_written_for_each_partner(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "SLICE_ROWS", 8)
+    rng = np.random.default_rng(4)
+    classes = spark.createDataFrame([(i, 1, rng.standard_normal(16).tolist()) for i in range(200)], "first_id long, copies long, embedding array<double>")
+    plan = embedding_links._link_distinct(classes, 16, 200, 0.9)._jdf.queryExecution().executedPlan().toString()
+    # Nothing is exchanged once slices have met.
+    assert "CartesianProduct" in plan and "Exchange" not in plan[:plan.index("CartesianProduct")]
+
+
+def test_distant_slices_hold_no_link():
+    rng = np.random.default_rng(6)
+    units = rng.standard_normal((600, 6))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    pivots, cells = units[:9], (units @ units[:9].T).argmax(1)
+    away = np.array([embedding_links.plane_distances(units[cells == c], pivots, c) for c in range(9)])
+    i, j = np.nonzero(units @ units.T >= 0.9)
+    reach = np.linalg.norm(units[i] - units[j], axis=1)
+    assert (away[cells[i], cells[j]] + away[cells[j], cells[i]] <= reach + 1e-9).all() and away.max() > 0
