@@ -12,11 +12,15 @@ from martflow.operators.retail import dedupe_order_lines
 def load_store_datamart(spark: SparkSession, order_lines: DataFrame, root: str) -> DataFrame:
     """Write customers, products, orders and order lines below ``root``; return the settled attributes.
 
+    ``root``/export_lines keeps the given lines, each once, from which the others are made.
     Fails if a line does not find its customer, product or order in the written tables.
     """
-    store.settle_attributes(order_lines).write.parquet(f"{root}/attributes")
+    # Lines of an order lie together, so that they are soon counted as one.
+    dedupe_order_lines(order_lines.repartition("order_id")).write.parquet(f"{root}/export_lines")
+    export = spark.read.parquet(f"{root}/export_lines")
+    store.settle_attributes(export).write.parquet(f"{root}/attributes")
     settled = spark.read.parquet(f"{root}/attributes")
-    dedupe_order_lines(order_lines).select(*store.LINE_FIELDS).write.parquet(f"{root}/order_lines")
+    export.select(*store.LINE_FIELDS).write.parquet(f"{root}/order_lines")
     lines = spark.read.parquet(f"{root}/order_lines")
     for entity in store.ENTITIES:
         store.entity_table(settled, entity).write.parquet(f"{root}/{entity}s")

@@ -66,6 +66,14 @@ def test_datamart_lines_find_their_entities(spark, odd_dir, tmp_path):
         assert table.count() == lines.select(f"{entity}_id").distinct().count() == table.select(f"{entity}_id").distinct().count()
 
 
+def test_datamart_attributes_are_shuffled_by_entity(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "order_lines")
+    plan = store.settle_attributes(lines)._jdf.queryExecution().executedPlan().toString()
+    # Attributes are taken apart only after the lines of an entity have met.
+    settled = plan.split("Generate inline")[:-1]
+    assert len(settled) == len(store.ENTITIES) and "Exchange" not in settled[0]
+
+
 def test_players_online_with_a_busy_player(spark):
     rng = random.Random(5)
     start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
