@@ -23,6 +23,8 @@ from martflow.session import fresh_dir
 
 CATEGORICAL = ["category", "sub_category", "ship_mode", "segment", "region"]
 NUMERIC = ["discount", "quantity"]
+# Training keeps its lines in memory, where they take far more room than in a file.
+TASK_LINES = 250_000
 
 
 def usable_lines(order_lines: DataFrame) -> DataFrame:
@@ -73,6 +75,12 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
             .withColumn("is_loss", F.col("p_loss") >= 0.5))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """The lines in partitions of about ``TASK_LINES`` or fewer, however small their files are."""
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // TASK_LINES))
+    return lines.select("row_id", *CATEGORICAL, *NUMERIC, "label").repartition(parts, "row_id")
+
+
 def loss_line_classifier(order_lines: DataFrame) -> DataFrame:
     """Train on lines whose row_id is not divisible by 5 and score the held-out ones.
 
@@ -82,5 +90,5 @@ def loss_line_classifier(order_lines: DataFrame) -> DataFrame:
     path = fresh_dir(order_lines.sparkSession, "loss-lines")
     usable_lines(order_lines).write.parquet(path)
     lines = order_lines.sparkSession.read.parquet(path)
-    model = train(lines.where(~holdout()))
+    model = train(spread(lines.where(~holdout())))
     return score(model, lines.where(holdout()))

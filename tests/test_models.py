@@ -99,3 +99,11 @@ def test_groups_without_spread_get_the_overall_rate_whatever_their_size(spark):
     rows = [("a", "S1", 0.5, 100), ("b", "S1", 0.5, 100), ("c", "S1", 0.5, 100_000_000)]
     got = win_rates.character_win_rate_model(spark.createDataFrame(rows, "character_name string, season string, win_rate double, n_matches int"))
     assert {r.expected_win_rate for r in got.collect()} == {0.5}
+
+
+def test_loss_training_lines_are_spread(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(loss_lines, "TASK_LINES", 100)
+    lines = loss_lines.usable_lines(read_table(spark, small_dir, "order_lines"))
+    spread = loss_lines.spread(lines)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == lines.count() and max(sizes) < 200
