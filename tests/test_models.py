@@ -101,9 +101,10 @@ def test_groups_without_spread_get_the_overall_rate_whatever_their_size(spark):
     assert {r.expected_win_rate for r in got.collect()} == {0.5}
 
 
-def test_loss_training_lines_are_spread(spark, small_dir, monkeypatch):
+def test_loss_training_lines_are_spread(spark, monkeypatch):
     monkeypatch.setattr(loss_lines, "TASK_LINES", 100)
-    lines = loss_lines.usable_lines(read_table(spark, small_dir, "order_lines"))
+    texts = {c: F.lit("x") for c in loss_lines.CATEGORICAL}
+    lines = spark.range(3000).withColumnRenamed("id", "row_id").withColumns({**texts, "discount": F.lit(0.1), "quantity": F.lit(2.0), "label": F.lit(0.0)})
     spread = loss_lines.spread(lines)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == lines.count() and max(sizes) < 200

@@ -66,8 +66,9 @@ def test_datamart_lines_find_their_entities(spark, odd_dir, tmp_path):
         assert table.count() == lines.select(f"{entity}_id").distinct().count() == table.select(f"{entity}_id").distinct().count()
 
 
-def test_datamart_attributes_are_shuffled_by_entity(spark, odd_dir):
-    lines = read_table(spark, odd_dir, "order_lines")
+def test_datamart_attributes_are_shuffled_by_entity(spark):
+    names = {*store.LINE_FIELDS, *(name for entity in store.ENTITIES.values() for name in entity)}
+    lines = spark.range(9).select(*(F.col("id").cast("string").alias(name) for name in sorted(names)))
     plan = store.settle_attributes(lines)._jdf.queryExecution().executedPlan().toString()
     # Attributes are taken apart only after the lines of an entity have met.
     settled = plan.split("Generate inline")[:-1]
