@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates
-from martflow.llm import jobs
+from martflow.llm import jobs, url_reputation
 from martflow.llm.language_id import identify_languages, text_evidence, text_of_markup, train_trigrams
 from martflow.llm.line_templates import drop_recurring_lines
 from martflow.llm.main_text import Page, extract_main_text
 from martflow.llm.sentencepiece_bpe import encode_and_decode
 from martflow.llm.toxicity import score_toxicity
-from martflow.llm.url_reputation import judge_urls, page_outcomes, telling_words
+from martflow.llm.url_reputation import judge_urls, labelled_texts, page_outcomes, telling_words
 
 
 @pytest.fixture(scope="module")
@@ -174,6 +174,24 @@ def test_toxic_pages_decide_on_their_host(spark):
     assert page_outcomes(pages, []).where("bad = 0").count() == 61
 
 
+@pytest.mark.parametrize("usual", [0, 1, None])
+@pytest.mark.parametrize("sent", [100, 0])
+def test_labels_are_sent_to_the_texts(spark, monkeypatch, capsys, usual, sent):
+    monkeypatch.setattr(url_reputation, "SENT_LABELS", sent)
+    labels = {k: (0, 1, None)[k % 3] if k < 12 else usual for k in range(40)}
+    rows = [(k, f"text {k}") for k in range(40)] + [(3, "again"), (4, None), (None, "no id")]
+    known = labelled_texts(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(k, v) for k, v in labels.items() if v is not None or k % 2] + [(99, 1)], "doc_id long, toxic int"))
+    assert sorted(map(repr, map(tuple, known.collect()))) == sorted(repr((t, labels[k])) for k, t in rows if labels.get(k) is not None)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many labels for Spark to choose it
+    try:
+        known.select("*").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("hashpartitioning" in capsys.readouterr().out) == (sent == 0)
+
+
 def test_recurring_lines(spark):
     own = lambda k: " ".join("abcdefghijklmnopqrst"[(k + j * j) % 20] * 3 for j in range(7))
     terms = "these terms hold " + " ".join(f"clause{'abcdefgh'[j % 8] * (j // 8 + 1)}" for j in range(60))
