@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,4 +51,5 @@ def player_churn_risk(player_sessions: DataFrame, day: str = "2024-06-03", perio
     if past.isEmpty():
         return now.select("player_id", F.lit(0.5).alias("p_leaves"))
     model = LogisticRegression(labelCol="left", regParam=0.01).fit(past)
-    return model.transform(now).select("player_id", vector_to_array("probability")[1].alias("p_leaves"))
+    score = sum((w * F.col(c) for w, c in zip(model.coefficients.tolist(), FEATURES)), F.lit(model.intercept))
+    return now.select("player_id", (1 / (1 + F.exp(-score))).alias("p_leaves"))
