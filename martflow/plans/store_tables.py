@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.rows import spread_by
 from martflow.operators import store
 from martflow.operators.retail import dedupe_order_lines
 
@@ -16,7 +17,7 @@ def load_store_datamart(spark: SparkSession, order_lines: DataFrame, root: str)
     Fails if a line does not find its customer, product or order in the written tables.
     """
     # Lines of an order lie together, so that they are soon counted as one.
-    dedupe_order_lines(order_lines.repartition("order_id")).write.parquet(f"{root}/export_lines")
+    dedupe_order_lines(spread_by(order_lines, "order_id", order_lines.count())).write.parquet(f"{root}/export_lines")
     export = spark.read.parquet(f"{root}/export_lines")
     store.settle_attributes(export).write.parquet(f"{root}/attributes")
     settled = spark.read.parquet(f"{root}/attributes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -75,6 +76,28 @@ def test_datamart_attributes_are_shuffled_by_entity(spark):
     assert len(settled) == len(store.ENTITIES) and "Exchange" not in settled[0]
 
 
+def test_datamart_tasks_hold_a_bounded_number_of_rows(spark):
+    names = {*store.LINE_FIELDS, *(name for entity in store.ENTITIES.values() for name in entity)}
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for n_lines, parts in ((20_000_000, 200), (40_000_000, 400)):  # only planned, not run
+        lines = spark.range(n_lines).select(*(F.col("id").cast("string").alias(name) for name in sorted(names)))
+        assert len(re.findall(rf"hashpartitioning\(id#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(store.settle_attributes(lines)))) == len(store.ENTITIES)
+    cells = spark.range(50_000_000).select(F.lit("order").alias("entity"), F.col("id").cast("string").alias("id"), F.lit("city").alias("attribute"), F.lit("x").alias("value"))
+    plan = plan_of(store.entity_table(cells, "order"))
+    assert re.search(r"hashpartitioning\(id#\d+, 50\), REPARTITION_BY_NUM", plan) and plan.count("Exchange") == 1
+
+
+def test_datamart_settles_null_and_repeated_texts(spark, tmp_path):
+    names = sorted({*store.LINE_FIELDS, *(name for entity in store.ENTITIES.values() for name in entity)} - {"row_id"})
+    line = lambda row_id, **texts: (row_id, *({"order_id": "o", "customer_id": "c", "product_id": "p", **texts}.get(name) for name in names))
+    rows = [line(1, city="b"), line(2, city=" b "), line(3, city="a"), line(3, city="a"), line(4, city=""), line(5, order_id="bare"), line(6, segment="s", state="t")]
+    lines = spark.createDataFrame(rows, "row_id bigint, " + ", ".join(f"{name} string" for name in names))
+    got = store_tables.load_store_datamart(spark, lines, str(tmp_path / "mart")).where("attribute <> 'customer_id'").collect()
+    assert sorted(map(tuple, got)) == [("customer", "c", "segment", "s", 1), ("order", "o", "city", "b", 2), ("order", "o", "state", "t", 1)]
+    orders = spark.read.parquet(str(tmp_path / "mart/orders")).select("order_id", "customer_id", "city", "state").collect()
+    assert sorted(map(tuple, orders)) == [("bare", "c", None, None), ("o", "c", "b", "t")]
+
+
 def test_players_online_with_a_busy_player(spark):
     rng = random.Random(5)
     start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
