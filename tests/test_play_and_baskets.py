@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -122,6 +123,21 @@ def test_history_drops_equal_neighbours_only(spark):
         (1, 1, None, "b", "5"), (1, 2, "b", "c", "6"), (1, 3, "c", "c", "5"), (1, 4, "c", None, "7"), (2, 1, None, None, "8")]
 
 
+def test_history_shuffles_each_text_once(spark, odd_dir, capsys):
+    accepted = feed.accepted_texts(feed.checked_lines(read_table(spark, odd_dir, "order_feed")))
+    feed.order_line_history(read_table(spark, odd_dir, "order_lines"), accepted).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in shuffled] == ["row_id, file_name, line_no, texts"]
+
+
+def test_history_keeps_lines_without_texts(spark):
+    schema = ", ".join(["row_id bigint", *(f"{n} string" for n in feed.ORDER_LINE_FIELDS[1:])])
+    table = spark.createDataFrame([(1, *[None] * 20), (1, *[""] * 20), (None, *["x"] * 20), (None, *["x"] * 20)], schema)
+    accepted = spark.createDataFrame([("a", 1, 1, *[None] * 20), ("b", 1, 2, *[None] * 20)], "file_name string, line_no int, " + schema)
+    got = feed.order_line_history(table, accepted).select("row_id", "version_no", "from_file", "to_file", "profit").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, None, None, None), (2, 1, "b", None, None), (None, 1, None, None, "x")]
+
+
 def test_late_lines_are_accepted_lines(spark, odd_dir):
     late = jobs.order_feed_late_lines(spark, odd_dir)
     lines, known = read_table(spark, odd_dir, "order_feed"), read_table(spark, odd_dir, "order_lines")
