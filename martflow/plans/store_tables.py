Publication: compare and shuffle only the published columns

Symptom: order_lines_for_publication shuffled far more than it read.
Evidence: copies of a line were removed by comparing all 21 columns, once for the published lines and once more to count the withheld ones. These two shuffles were 548 of 597 MB.
Fix: the row id tells lines apart, so copies are removed among the columns that are published. The withheld count looks only at lines of withheld places, which are picked before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 499 s, shuffle 5.71 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.36 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 3983 -> 1802 s, shuffle 30.94 -> 10.52 GB, spill 19.66 -> 0.00 GB, read 11.25 -> 8.19 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 725 -> 490 s, shuffle 5.63 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.52 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -40,7 +40,6 @@ def publish_order_lines(spark: SparkSession, order_lines: DataFrame, root: str,
     store.place_detail(order_lines, min_customers).write.parquet(f"{root}/places")
     details = spark.read.parquet(f"{root}/places")
     store.lines_for_publication(order_lines, details, secret).write.parquet(f"{root}/lines")
-    published = spark.read.parquet(f"{root}/lines")
-    every = dedupe_order_lines(order_lines).agg(F.count("*").alias("n_lines"))
-    every.select((F.col("n_lines") - published.count()).alias("n_lines")).write.parquet(f"{root}/withheld")
-    return published
+    withheld = store.lines_of_places(order_lines, details.where("detail = 0"))
+    withheld.agg(F.count("*").alias("n_lines")).write.parquet(f"{root}/withheld")
+    return spark.read.parquet(f"{root}/lines")

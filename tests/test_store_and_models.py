@@ -59,6 +59,24 @@ def test_published_lines_hide_small_places(spark, tmp_path):
     assert len(codes[0]) == len({r[3] for r in rows if r[4:8] in details})
 
 
+def test_publication_shuffles_only_what_it_publishes(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "order_lines")
+    details = spark.range(9).select(*(F.col("id").cast("string").alias(c) for c in store.PLACE), (F.col("id") % 5).alias("detail"))
+    plan = store.lines_for_publication(lines, details, "made-up secret")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.search(r"Aggregate \[(.*?)\]", plan)[1]
+    assert set(re.findall(r"(\w+)#", grouped)) == {"row_id", "customer_id", "detail", *store.PUBLISHED} - {"customer_code"}
+
+
+def test_withheld_lines_count_once(spark, tmp_path):
+    place = lambda i, customer, *where: (i, f"o{i}", None, customer, *where, "P", None, "1", None, "0", "0")
+    rows = [place(i, f"c{i}", "X", None, "a", "p") for i in range(5)] + [place(9, "c1", "Y", None, None, ""), place(10, "c2", None, None, None, None)]
+    got = store_tables.publish_order_lines(spark, spark.createDataFrame(rows * 3, LINES), str(tmp_path / "a"), "made-up secret")
+    assert [r.city for r in got.collect()] == ["p"] * 5
+    assert [r.n_lines for r in spark.read.parquet(str(tmp_path / "a/withheld")).collect()] == [2]
+    none = store_tables.publish_order_lines(spark, spark.createDataFrame([], LINES), str(tmp_path / "b"), "made-up secret")
+    assert none.count() == 0 and spark.read.parquet(str(tmp_path / "b/withheld")).first().n_lines == 0
+
+
 def test_datamart_lines_find_their_entities(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "order_lines")
     store_tables.load_store_datamart(spark, lines.union(lines), str(tmp_path / "mart"))
